@@ -421,7 +421,8 @@ def incremental_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataF
     refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(
         warehouse.table_location(spark, board)
     )
-    spark.sql(f"REFRESH TABLE {board}")
+    spark.sql(f"ALTER TABLE {board} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(board)
     stored = spark.table(board).join(F.broadcast(touched), "dt", "left_semi")
     return stored.select("dt", "dau", "pv", "cart", "fav", "buy")
 
