@@ -64,8 +64,9 @@ def is_known_behavior(c: str | Column = "behavior", allowed: Sequence[str] = KNO
 def percent_text(ratio: str | Column, places: int = 4) -> Column:
     """100 * ratio rounded half up to `places` decimals, with a percent sign
     (0.683264 -> '68.3264%'). NULL stays NULL."""
-    pct = F.round(_col(ratio) * F.lit(100.0), places)
-    return F.format_string(f"%.{places}f%%", pct)
+    r = _col(ratio)
+    pct = F.round(r * F.lit(100.0), places)
+    return F.when(r.isNotNull(), F.format_string(f"%.{places}f%%", pct))
 
 
 def eq_null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
