@@ -18,7 +18,8 @@ WS_CLASS = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
-_STRIP_RE = f"^{WS_CLASS}+|{WS_CLASS}+$"
+# The same characters as a plain string, for a character-set trim.
+WS_CHARS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
 # A number field: optional sign and ASCII digits, white space around allowed.
 _INT_RE = f"^{WS_CLASS}*[+-]?[0-9]+{WS_CLASS}*$"
 
@@ -28,8 +29,9 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space (see WS_CLASS); NULL stays NULL."""
-    return F.regexp_replace(_col(c), _STRIP_RE, "")
+    """Remove leading and trailing white space (see WS_CLASS); NULL stays NULL.
+    A character-set trim, linear in the white space it removes."""
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def parse_long(c: str | Column) -> Column:

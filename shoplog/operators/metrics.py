@@ -74,19 +74,18 @@ def conversion_rates(windowed: DataFrame, base: str = "pv", stages: tuple[str, .
         .groupBy("behavior")
         .agg(F.count_distinct("user_id").alias("users"))
     )
-    # A fixed, tiny frame of the stage names: broadcasting it is bounded.
-    names = spark.createDataFrame([(s, i) for i, s in enumerate(stages)], "behavior string, _pos int")
-    joined = names.join(F.broadcast(users), "behavior", "left").select(
-        "behavior", "_pos", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
-    )
-    base_users = joined.where(F.col("behavior") == base).select("users").scalar()
-    rate = F.when(base_users > 0, F.col("users") / base_users)
-    return joined.select(
-        "behavior",
-        "users",
-        F.coalesce(base_users, F.lit(0)).cast("bigint").alias("base_users"),
-        rate.alias("rate"),
-    ).withColumn("rate_pct", percent_text("rate"))
+    # A fixed frame of the stage names: one row per stage, so broadcasting it
+    # and ranging a window over it are bounded by the stage count.
+    names = spark.createDataFrame([(s,) for s in stages], "behavior string")
+    joined = F.broadcast(names).join(users, "behavior", "left").select(
+        "behavior", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
+    )
+    base_users = F.max(F.when(F.col("behavior") == base, F.col("users"))).over(Window.partitionBy())
+    with_base = joined.withColumn("base_users", F.coalesce(base_users, F.lit(0)).cast("bigint"))
+    rate = F.when(F.col("base_users") > 0, F.col("users") / F.col("base_users"))
+    return with_base.select("behavior", "users", "base_users", rate.alias("rate")).withColumn(
+        "rate_pct", percent_text("rate")
+    )
 
 
 def daily_dashboard(detail: DataFrame) -> DataFrame:

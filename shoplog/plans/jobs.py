@@ -115,15 +115,16 @@ def spark_funnel_rfm_job(spark: SparkSession, raw: DataFrame, out_dir: str, wind
     rows) read back from what was written."""
     res = funnel_rfm_analysis(raw, window)
     outputs = {
-        "funnel": res.funnel.orderBy("behavior"),
-        "conversion": res.conversion,
-        "rfm_segments": res.segment_summary,
-        "daily": res.daily.orderBy("dt"),
+        "funnel": (res.funnel, ["behavior"]),
+        "conversion": (res.conversion, None),
+        "rfm_segments": (res.segment_summary, ["segment"]),
+        "daily": (res.daily, ["dt"]),
     }
-    for name, df in outputs.items():
-        files.write_json(df, f"{out_dir}/{name}")
+    for name, (df, order) in outputs.items():
+        files.write_json(df, f"{out_dir}/{name}", sort_by=order)
+    # One JSON object per line: counting lines needs no schema inference.
     counts = [
-        spark.read.json(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
+        spark.read.text(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
         for name in outputs
     ]
     out = counts[0]

@@ -106,17 +106,23 @@ def write_tsv(df: DataFrame, path: str, sort_by: Sequence[str] | None = None, si
     """Export headerless tab-separated text, overwriting `path`. With sort_by
     the part files are globally ordered; single_file is for small results
     (a few thousand rows) only."""
-    out = df
-    if sort_by:
-        out = out.orderBy(*sort_by)
     if single_file:
-        out = out.coalesce(1)
+        out = df.coalesce(1)
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+    else:
+        out = df.orderBy(*sort_by) if sort_by else df
     out.write.mode("overwrite").option("sep", "\t").option("header", "false").option(
         "dateFormat", "yyyy-MM-dd"
     ).csv(path)
 
 
-def write_json(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Overwrite `path` with JSON lines; one file for small results."""
-    out = df.coalesce(1) if single_file else df
+def write_json(df: DataFrame, path: str, sort_by: Sequence[str] | None = None, single_file: bool = True) -> None:
+    """Overwrite `path` with JSON lines; one sorted file for small results."""
+    if single_file:
+        out = df.coalesce(1)
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+    else:
+        out = df.orderBy(*sort_by) if sort_by else df
     out.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(path)
