@@ -30,11 +30,18 @@ def late_arrival_profile(late: DataFrame, offset_s: int = DEFAULT_WINDOW.offset_
     )
 
 
-def _key_presence(keys: DataFrame, stored: DataFrame) -> DataFrame:
+def _key_presence(keys: DataFrame, stored: DataFrame, offset_s: int = DEFAULT_WINDOW.offset_s) -> DataFrame:
     """`keys` (distinct) with a flag telling whether `stored` holds each key.
-    Stored keys are made distinct before the left join, so the join is one
-    row per late key; NULL key parts match NULL."""
-    held = stored.select(*EVENT_KEY).distinct().withColumn("_held", F.lit(True))
+
+    Only the stored days that late keys fall on are read (the day list is
+    bounded by the window's length, so it is broadcast; on the partitioned
+    detail table this prunes partitions). Stored keys are made distinct before
+    the left join, so the join is one row per late key; NULL parts match NULL."""
+    days = keys.select(local_day("ts", offset_s).alias("dt")).distinct()
+    held = (
+        stored.join(F.broadcast(days), "dt", "left_semi")
+        .select(*EVENT_KEY).distinct().withColumn("_held", F.lit(True))
+    )
     cond = None
     for k in EVENT_KEY:
         part = keys[k].eqNullSafe(held[k])
@@ -48,7 +55,7 @@ def late_arrival_impact(late: DataFrame, detail: DataFrame, window: BusinessWind
     stored detail lacks (new) and distinct keys it already holds (re-sent)."""
     in_window = late_rows(late, window)
     keyed = in_window.groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    flagged = with_local_day(_key_presence(keyed, detail), window.offset_s)
+    flagged = with_local_day(_key_presence(keyed, detail, window.offset_s), window.offset_s)
     return flagged.groupBy("dt").agg(
         F.sum("_n").cast("bigint").alias("late_rows"),
         F.count_if(~F.col("held")).alias("new_keys"),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a query returns, one file per
+"""Expected-result SQL (DuckDB dialect) stating what a query returns, one file per
 query, over the tables registered as views under their own names. Tests
 compare each query with its SQL."""
 

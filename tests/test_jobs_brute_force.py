@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force Python or
+"""Queries without expected-result SQL, checked against brute-force Python or
 exact Spark answers over the small table sets."""
 
 from __future__ import annotations
