@@ -51,27 +51,28 @@ def read_landed_lines(spark: SparkSession, zone: str) -> DataFrame:
     """Read the raw zone back as (src_file, line_no, value).
 
     Files are split across tasks as usual. A line's number is the count of
-    lines in the file's earlier blocks plus its position in its block; block
-    line counts form a small table (one row per block), broadcast back. A
-    file scan's partitions and row order are fixed by the files, so the
-    monotonic ids agree between the two uses of the scan."""
+    lines in the file's earlier blocks plus its position in its block. The
+    block table has one row per file block (input size / split size), keyed
+    by two longs (hashed path, block start) so that it stays small enough to
+    broadcast. A file scan's partitions and row order are fixed by the files,
+    so the monotonic ids agree between the two uses of the scan."""
     raw = (
         spark.read.option("lineSep", "\n")
         .text(f"{zone}/{_LINES}")
         .select(
             "src_file",
             "value",
-            F.col("_metadata.file_path").alias("_path"),
+            F.xxhash64(F.col("_metadata.file_path")).alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_mid"),
         )
     )
-    blocks = raw.groupBy("_path", "_block").agg(
+    blocks = raw.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
-    w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    numbered = raw.join(F.broadcast(offsets), ["_path", "_block"])
+    w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    numbered = raw.join(F.broadcast(offsets), ["_file", "_block"])
     line_no = (F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).cast("bigint")
     manifest = spark.read.parquet(f"{zone}/{_MANIFEST}").select("src_file", "opens_with_bom")
     with_no = numbered.select("src_file", line_no.alias("line_no"), "value").join(
