@@ -26,13 +26,14 @@ def rfm_metrics(windowed: DataFrame, offset_s: int = DEFAULT_WINDOW.offset_s) ->
 
     recency_d is the day difference between the local day of the population's
     latest ts and that of the user's latest ts. The global latest ts is a
-    scalar subquery, not a value collected to the Python driver."""
+    scalar subquery over the events themselves (a scan with a map-side max,
+    no shuffle), not a value collected to the Python driver."""
     per_user = windowed.groupBy("user_id").agg(
         F.max("ts").alias("_last_ts"),
         F.count(F.lit(1)).alias("frequency"),
         F.count_if(F.col("behavior") == "buy").alias("buy_cnt"),
     )
-    overall_last = per_user.select(F.max("_last_ts")).scalar()
+    overall_last = windowed.agg(F.max("ts")).scalar()
     recency = F.datediff(local_day(overall_last, offset_s), local_day("_last_ts", offset_s))
     return per_user.select("user_id", recency.cast("int").alias("recency_d"), "frequency", "buy_cnt")
 
