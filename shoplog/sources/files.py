@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from shoplog.functions import parse_long
 
-_BOM = "﻿"
+_BOM = "\ufeff"
+# Largest per-block or per-file table joined by broadcast; beyond it the
+# planner's shuffle join takes over.
+MAX_BROADCAST_ROWS = 2_000_000
 # Raw zone layout: one folder per source file, and a manifest beside the lines.
 _LINES = "lines"
 _MANIFEST = "manifest"
@@ -72,11 +75,14 @@ def read_landed_lines(spark: SparkSession, zone: str) -> DataFrame:
     )
     w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    numbered = raw.join(F.broadcast(offsets), ["_file", "_block"])
+    # Blocks number at most (files + scan partitions); both come from the file
+    # listing, so the bound is known before any job runs.
+    small = len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= MAX_BROADCAST_ROWS
+    numbered = raw.join(F.broadcast(offsets) if small else offsets, ["_file", "_block"])
     line_no = (F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).cast("bigint")
     manifest = spark.read.parquet(f"{zone}/{_MANIFEST}").select("src_file", "opens_with_bom")
     with_no = numbered.select("src_file", line_no.alias("line_no"), "value").join(
-        F.broadcast(manifest), "src_file", "left"
+        F.broadcast(manifest) if small else manifest, "src_file", "left"
     )
     restored = F.when(
         (F.col("line_no") == 1) & F.coalesce(F.col("opens_with_bom"), F.lit(False)),

@@ -87,7 +87,7 @@ def test_local_day_ignores_session_time_zone(spark):
 
 
 def test_behaviour_filter_is_exact(spark):
-    rows = [ev(1, b, T1) for b in ("pv", "PV", " pv", "pv\t", "ｐｖ", "p​v", "", None, "buy")]
+    rows = [ev(1, b, T1) for b in ("pv", "PV", " pv", "pv\t", "\uff50\uff56", "p\u200bv", "", None, "buy")]
     kept = sorted(r.behavior for r in clean.filter_behaviors(events(spark, rows)).collect())
     assert kept == ["buy", "pv"]
 
@@ -110,8 +110,8 @@ def test_cleaning_is_idempotent(spark):
 
 
 def test_number_parsing_is_strict(spark):
-    texts = ["12", " 12 ", "+5", "-7", "007", "1_000", "1.5e9", "1511600000.0", "", "NaN", "１２",
-             "99999999999999999999", "　12　", None]
+    texts = ["12", " 12 ", "+5", "-7", "007", "1_000", "1.5e9", "1511600000.0", "", "NaN", "\uff11\uff12",
+             "99999999999999999999", "\u300012\u3000", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     from shoplog.functions import parse_long
 

@@ -13,7 +13,7 @@ from shoplog.plans import queries
 from tests.conftest import tables_dir
 
 SETS = ("sf0.001", "odd")
-_WS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0                　"
+_WS = "".join(c for c in map(chr, range(0x10000)) if c.isspace())  # str.strip()'s white space
 _INT = re.compile(f"[{_WS}]*[+-]?[0-9]+[{_WS}]*")
 
 
@@ -34,7 +34,7 @@ def csv_rows(folder):
     for name, lines in by_file.items():
         lines.sort()
         for i, (_, value) in enumerate(lines):
-            if i == 0 and value.startswith("﻿"):
+            if i == 0 and value.startswith("\ufeff"):
                 value = value[1:]
             value = value[:-1] if value.endswith("\r") else value
             if value.strip(" \t") == "":

@@ -23,7 +23,7 @@ def scratch() -> str:
 def test_landing_round_trip_is_byte_exact_and_replaces(spark):
     # Made-up landed lines with a byte-order mark, CR endings, blanks and repeats.
     lines = [
-        ("a.csv", 1, "﻿1,2,3,pv,1511700000"),
+        ("a.csv", 1, "\ufeff1,2,3,pv,1511700000"),
         ("a.csv", 2, "1,2,3,pv,1511700000\r"),
         ("a.csv", 3, ""),
         ("a.csv", 4, "  \t"),
@@ -43,7 +43,7 @@ def test_landing_round_trip_is_byte_exact_and_replaces(spark):
 
 def test_read_csv_honours_quotes_and_skips_blank_lines(spark):
     lines = [
-        ("a.csv", 1, "﻿1,2,3,pv,1511700000"),
+        ("a.csv", 1, "\ufeff1,2,3,pv,1511700000"),
         ("a.csv", 2, ""),
         ("a.csv", 3, "   "),
         ("a.csv", 4, '"4","5","6","cart","7"'),
