@@ -63,20 +63,29 @@ def late_arrival_impact(late: DataFrame, detail: DataFrame, window: BusinessWind
     )
 
 
-def merged_detail_days(detail: DataFrame, late: DataFrame, window: BusinessWindow = DEFAULT_WINDOW) -> tuple[DataFrame, DataFrame]:
-    """(merged rows of the days to rewrite, those days).
+def merge_touched_days(detail: DataFrame, late: DataFrame, window: BusinessWindow = DEFAULT_WINDOW) -> tuple[DataFrame, DataFrame]:
+    """(merged rows of the days late rows touch, those days).
 
-    The merged detail has one row per key over stored and late rows, with the
-    smallest non-null category_id. Days to rewrite are the days of late rows
-    plus any stored day that still holds a repeated key; every other day is
-    already one row per key and stays as stored."""
+    Stored rows of the touched days are read (a broadcast semi-join on dt,
+    which prunes the partitioned table), unioned with the late rows and
+    reduced to one row per key with the smallest non-null category_id.
+    Other days are not read. The day list is bounded by the window."""
     late_in = late_rows(late, window).select(*EVENT_COLUMNS)
-    late_days = with_local_day(late_in, window.offset_s).select("dt").distinct()
-    repeated = (
-        detail.groupBy(*EVENT_KEY, "dt").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        .select("dt").distinct()
-    )
-    days = late_days.unionByName(repeated).distinct()
+    days = with_local_day(late_in, window.offset_s).select("dt").distinct()
     stored = detail.join(F.broadcast(days), "dt", "left_semi").select(*EVENT_COLUMNS)
     merged = with_local_day(dedup_events(stored.unionByName(late_in)), window.offset_s)
     return merged, days
+
+
+def repeated_key_days(detail: DataFrame) -> DataFrame:
+    """Days of the stored detail that still hold a key more than once (rows
+    left by loads that did not deduplicate). A maintenance check: it reads
+    the whole table once."""
+    counts = detail.groupBy(*EVENT_KEY, "dt").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > 1).select("dt").distinct()
+
+
+def repaired_days(detail: DataFrame, days: DataFrame, offset_s: int = DEFAULT_WINDOW.offset_s) -> DataFrame:
+    """One row per key for the given days, smallest non-null category_id."""
+    stored = detail.join(F.broadcast(days), "dt", "left_semi").select(*EVENT_COLUMNS)
+    return with_local_day(dedup_events(stored), offset_s)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplog.config import DEFAULT_WINDOW, BusinessWindow, GateExpectations
-from shoplog.operators import clean, metrics, quality, rfm
+from shoplog.operators import clean, late, metrics, quality, rfm
 from shoplog.operators.lines import parse_event_lines
 from shoplog.sources import files, warehouse
 
@@ -175,3 +175,23 @@ def nightly_run(
     warehouse_marts_build(spark, detail_table, db, mode="overwrite").collect()
     spark_funnel_rfm_job(spark, raw, f"{out_dir}/analysis", window).collect()
     return checks
+
+
+def merge_late_events(spark: SparkSession, detail_table: str, late_events: DataFrame,
+                      window: BusinessWindow = DEFAULT_WINDOW) -> None:
+    """Upsert late events into the stored detail by event key, rewriting only
+    the days they touch (dynamic overwrite). Merging the same rows again
+    changes nothing; a rerun after a failure gives the same table."""
+    merged, _days = late.merge_touched_days(warehouse.read_detail(spark, detail_table), late_events, window)
+    warehouse.write_detail(spark, merged, detail_table, mode="dynamic")
+
+
+def repair_repeated_keys(spark: SparkSession, detail_table: str, offset_s: int = DEFAULT_WINDOW.offset_s) -> list:
+    """Maintenance: rewrite the stored days that still hold a repeated key so
+    every key has one row. Returns the days rewritten (one row per day)."""
+    detail = warehouse.read_detail(spark, detail_table)
+    days = [r["dt"] for r in late.repeated_key_days(detail).collect()]
+    if days:
+        day_frame = spark.createDataFrame([(d,) for d in days], "dt date")
+        warehouse.write_detail(spark, late.repaired_days(detail, day_frame, offset_s), detail_table, mode="dynamic")
+    return days

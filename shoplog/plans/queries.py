@@ -403,8 +403,8 @@ def late_arrival_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, target = _stored_detail(spark, tables_dir, "detail_merge")
-    merged, _days = late.merged_detail_days(warehouse.read_detail(spark, target), late_arrivals(spark, tables_dir), W)
-    warehouse.write_detail(spark, merged, target, mode="dynamic")
+    jobs.repair_repeated_keys(spark, target)
+    jobs.merge_late_events(spark, target, late_arrivals(spark, tables_dir), W)
     return warehouse.read_detail(spark, target)
 
 
@@ -413,8 +413,8 @@ def incremental_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataF
     board = f"{db}.daily_dashboard"
     metrics.daily_dashboard(warehouse.read_detail(spark, target)).write.partitionBy("dt").format("parquet").saveAsTable(board)
     late_in = late.late_rows(late_arrivals(spark, tables_dir), W)
-    merged, _days = late.merged_detail_days(warehouse.read_detail(spark, target), late_in, W)
-    warehouse.write_detail(spark, merged, target, mode="dynamic")
+    jobs.repair_repeated_keys(spark, target)
+    jobs.merge_late_events(spark, target, late_in, W)
     touched = clean.with_local_day(late_in, W.offset_s).select("dt").distinct()
     fresh = warehouse.read_detail(spark, target).join(F.broadcast(touched), "dt", "left_semi")
     refreshed = metrics.daily_dashboard(fresh).select("dau", "pv", "cart", "fav", "buy", "dt")

@@ -7,7 +7,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shoplog.operators import late, reconcile
+from shoplog.operators import reconcile
+from shoplog.plans import jobs
 from shoplog.sources import warehouse
 from shoplog.sources.workspace import new_database
 
@@ -30,9 +31,10 @@ def test_merge_collapses_keys_and_is_idempotent(spark):
     late_rows = spark.createDataFrame([
         (1, 1, 2, "pv", T, at, 1), (5, 1, None, "buy", T + 5, at, 1), (6, 1, 1, "pv", 5, at, 1),
     ], LATE)
+    assert jobs.repair_repeated_keys(spark, table) == [D26]
+    assert jobs.repair_repeated_keys(spark, table) == []
     for _ in range(2):
-        merged, _days = late.merged_detail_days(warehouse.read_detail(spark, table), late_rows)
-        warehouse.write_detail(spark, merged, table, mode="dynamic")
+        jobs.merge_late_events(spark, table, late_rows)
         got = sorted((r.user_id, r.category_id, r.dt) for r in warehouse.read_detail(spark, table).collect())
         assert got == [(1, 2, D26), (2, 3, D22), (3, 3, D22), (5, None, D26)]
 
