@@ -69,6 +69,8 @@ def _stored_detail(spark: SparkSession, tables_dir: str, label: str) -> tuple[st
 # --- landing, parsing and the count jobs -------------------------------------
 
 def land_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy landed lines into the raw zone (one text file per source, replacing earlier copies) and
+    read the zone back with line numbers."""
     zone = new_run_dir(spark, "raw-zone")
     src = landed_lines(spark, tables_dir)
     files.land_raw(src, zone)
@@ -77,24 +79,33 @@ def land_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_events_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the lines as files, then read them with the CSV reader: quotes honoured, bad numbers
+    NULL."""
     zone = new_run_dir(spark, "raw-zone")
     files.land_raw(landed_lines(spark, tables_dir), zone)
     return files.read_events_csv(spark, f"{zone}/lines").select(*EVENT_COLUMNS)
 
 
 def parse_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events from landed lines by the per-line rule (strip, split on commas, five fields)."""
     return lines.parse_event_lines(landed_lines(spark, tables_dir))
 
 
 def mr_daily_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily count job over landed lines: known behaviours with usable times per local day,
+    exported as sorted TSV."""
     return jobs.daily_metrics_job(spark, landed_lines(spark, tables_dir), new_run_dir(spark, "daily-counts"))
 
 
 def mr_user_agg_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user count job over landed lines: zero-filled counts of the four behaviours, exported as
+    TSV."""
     return jobs.user_agg_job(spark, landed_lines(spark, tables_dir), new_run_dir(spark, "user-counts"))
 
 
 def behavior_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine: every landed line the parse rejects, with its first failing reason, written
+    beside the accepted rows."""
     out = new_run_dir(spark, "landing-check")
     accepted, rejected = lines.split_accepted_rejected(landed_lines(spark, tables_dir))
     accepted.write.mode("overwrite").parquet(f"{out}/accepted")
@@ -103,29 +114,37 @@ def behavior_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: lines accepted, rejected per reason, and repeated lines, to validate a
+    delivery."""
     return lines.landing_file_summary(landed_lines(spark, tables_dir))
 
 
 # --- warehouse ----------------------------------------------------------------
 
 def warehouse_detail_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse load: declare the raw table, clean the window and write the day-partitioned detail
+    table."""
     db = new_database(spark, "warehouse")
     return jobs.warehouse_detail_build(spark, db, f"{tables_dir}/behavior_log.parquet", "parquet", window=W)
 
 
 def warehouse_marts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and save the funnel, dashboard and category marts from a fresh detail table, each only
+    if absent."""
     db = new_database(spark, "marts")
     jobs.warehouse_detail_build(spark, db, f"{tables_dir}/behavior_log.parquet", "parquet", mode="full", window=W)
     return jobs.warehouse_marts_build(spark, f"{db}.detail", db, mode="ignore")
 
 
 def write_detail_dynamic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilt detail written over a copy of the stored table, replacing only the days it holds."""
     _, target = _stored_detail(spark, tables_dir, "detail_dynamic")
     warehouse.write_detail(spark, detail_population(spark, tables_dir), target, mode="dynamic")
     return warehouse.read_detail(spark, target)
 
 
 def write_detail_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilt detail written over a copy of the stored table, removing every earlier day."""
     _, target = _stored_detail(spark, tables_dir, "detail_full")
     warehouse.write_detail(spark, detail_population(spark, tables_dir), target, mode="full")
     return warehouse.read_detail(spark, target)
@@ -133,10 +152,12 @@ def write_detail_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_detail_days(spark: SparkSession, tables_dir: str,
                      first: _dt.date = W.first_day, last: _dt.date = W.last_day) -> DataFrame:
+    """Stored detail rows of an inclusive day range."""
     return warehouse.read_detail(spark, f"{tables_dir}/detail_prior.parquet", first, last)
 
 
 def drop_stale_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop the days outside the business window from a copy of the stored detail table."""
     _, target = _stored_detail(spark, tables_dir, "detail_drop")
     warehouse.drop_partitions(spark, target, W.first_day, W.last_day)
     warehouse.drop_partitions(spark, target, W.first_day, W.last_day)  # a second drop changes nothing
@@ -144,6 +165,7 @@ def drop_stale_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_mart_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save a funnel mart twice in ignore mode: the second save leaves the first rows."""
     db = new_database(spark, "mart_ignore")
     name = f"{db}.funnel"
     warehouse.save_mart(metrics.funnel(prior_detail(spark, tables_dir)), name, mode="ignore")
@@ -154,132 +176,163 @@ def save_mart_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- cleaning -------------------------------------------------------------------
 
 def filter_known_behaviors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose behaviour is exactly pv, cart, fav or buy."""
     return clean.filter_behaviors(raw_log(spark, tables_dir), KNOWN_BEHAVIORS)
 
 
 def filter_valid_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose ts is a usable second (zero and negative kept)."""
     return clean.filter_valid_ts(raw_log(spark, tables_dir))
 
 
 def filter_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows inside the nine-day business window."""
     return windowed_log(spark, tables_dir)
 
 
 def with_local_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with their local business day at UTC+8."""
     return clean.with_local_day(raw_log(spark, tables_dir), W.offset_s)
 
 
 def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned detail population: window, one row per event key, business day."""
     return detail_population(spark, tables_dir)
 
 
 def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per event key over the whole raw log."""
     return clean.dedup_events(raw_log(spark, tables_dir))
 
 
 # --- metrics -------------------------------------------------------------------
 
 def event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows and distinct users."""
     return metrics.event_totals(raw_log(spark, tables_dir))
 
 
 def daily_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw events per local day and known behaviour, usable times only."""
     return metrics.daily_behavior_counts(raw_log(spark, tables_dir), W.offset_s)
 
 
 def user_behavior_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled known-behaviour counts per user over the raw log."""
     return metrics.user_behavior_counts(raw_log(spark, tables_dir))
 
 
 def funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct users per behaviour on the detail population."""
     return metrics.funnel(detail_population(spark, tables_dir))
 
 
 def funnel_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct users per behaviour on the windowed raw events."""
     return metrics.funnel(windowed_log(spark, tables_dir))
 
 
 def stage_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users who viewed, carted or bought in the window."""
     return metrics.stage_users(windowed_log(spark, tables_dir))
 
 
 def conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of viewers reached by each stage, with percentage text."""
     return metrics.conversion_rates(windowed_log(spark, tables_dir))
 
 
 def daily_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily active users and per-behaviour counts on the detail population."""
     return metrics.daily_dashboard(detail_population(spark, tables_dir))
 
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily active users, events and purchases on the windowed events."""
     return metrics.daily_summary(clean.with_local_day(windowed_log(spark, tables_dir), W.offset_s))
 
 
 def category_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: all events, purchases and their share, on the detail population."""
     return metrics.category_conversion(detail_population(spark, tables_dir))
 
 
 def top_categories(spark: SparkSession, tables_dir: str, k: int = 20, min_events: int = 0) -> DataFrame:
+    """The k categories with the highest purchase share, numbered."""
     return metrics.top_categories(category_conversion(spark, tables_dir), k=k, min_events=min_events)
 
 
 def out_of_window_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the business window removes from usable raw events."""
     return metrics.out_of_window_profile(raw_log(spark, tables_dir), W)
 
 
 def peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day with the most active users."""
     return metrics.peak_day(daily_dashboard(spark, tables_dir))
 
 
 def weekend_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily views on weekends against weekdays."""
     return metrics.weekend_lift(daily_dashboard(spark, tables_dir))
 
 
 def daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct users per day and behaviour on the detail population."""
     return metrics.daily_funnel(detail_population(spark, tables_dir))
 
 
 def daily_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: distinct viewers, carters, buyers and the buyer share of viewers."""
     return metrics.daily_conversion_rates(detail_population(spark, tables_dir))
 
 
 def category_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: events per behaviour, distinct users and buyers."""
     return metrics.category_funnel(detail_population(spark, tables_dir))
 
 
 def dedup_loss_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: windowed rows, detail rows and the share dedup removes."""
     return metrics.dedup_loss_by_day(raw_log(spark, tables_dir), W)
 
 
 # --- RFM ---------------------------------------------------------------------
 
 def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: recency in days, events and purchases in the window."""
     return rfm.rfm_metrics(windowed_log(spark, tables_dir), W.offset_s)
 
 
 def recency_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency quintile per user, 1 most recent, ties by user id."""
     return rfm.recency_score(rfm_metrics(spark, tables_dir)).select("user_id", "recency_d", "r_score")
 
 
 def frequency_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency quintile per user, 1 most active, ties by user id."""
     return rfm.frequency_score(rfm_metrics(spark, tables_dir)).select("user_id", "frequency", "f_score")
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's scores and rule-based segment."""
     return rfm.rfm_segments(rfm_metrics(spark, tables_dir))
 
 
 def rfm_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users, mean events and mean purchases per segment."""
     return rfm.rfm_segment_summary(rfm_segments(spark, tables_dir))
 
 
 def segment_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active users and events per segment and day."""
     windowed = windowed_log(spark, tables_dir)
     segments = rfm.rfm_segments(rfm.rfm_metrics(windowed, W.offset_s))
     return rfm.segment_daily_activity(clean.with_local_day(windowed, W.offset_s), segments)
 
 
 def rfm_segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users moving between segments from the stored snapshot to the current window."""
     prior_windowed = clean.filter_time_window(prior_detail(spark, tables_dir).select(*EVENT_COLUMNS), W)
     before = rfm.rfm_segments(rfm.rfm_metrics(prior_windowed, W.offset_s))
     after = rfm_segments(spark, tables_dir)
@@ -289,59 +342,73 @@ def rfm_segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- quality ---------------------------------------------------------------------
 
 def dq_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HARD check: raw row count equals its anchor."""
     return quality.dq_raw_rows(raw_log(spark, tables_dir), GATE.raw_rows)
 
 
 def dq_raw_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SOFT check: raw distinct users equal their anchor."""
     return quality.dq_raw_users(raw_log(spark, tables_dir), GATE.raw_users)
 
 
 def dq_null_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HARD check: no raw row lacks a user."""
     return quality.dq_null_users(raw_log(spark, tables_dir))
 
 
 def dq_raw_bad_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SOFT check: fewer raw rows than the limit have a missing or non-positive ts."""
     return quality.dq_raw_bad_ts(raw_log(spark, tables_dir), GATE.raw_bad_ts_limit)
 
 
 def dq_behavior_enum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HARD check: every raw behaviour is known."""
     return quality.dq_behavior_enum(raw_log(spark, tables_dir))
 
 
 def dq_detail_bad_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HARD check: no stored detail row has a missing or non-positive ts."""
     return quality.dq_detail_bad_ts(prior_detail(spark, tables_dir))
 
 
 def dq_detail_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HARD check: stored detail row count equals its anchor."""
     return quality.dq_detail_rows(prior_detail(spark, tables_dir), GATE.detail_rows)
 
 
 def dq_date_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HARD check: every stored day lies inside the business window."""
     return quality.dq_date_window(prior_detail(spark, tables_dir), W.first_day, W.last_day)
 
 
 def dq_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HARD check: no event key appears twice in the stored detail."""
     return quality.dq_duplicate_keys(prior_detail(spark, tables_dir))
 
 
 def dq_cleaning_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SOFT check: the share of raw rows lost before the stored detail stays under the limit."""
     return quality.dq_cleaning_loss(raw_log(spark, tables_dir), prior_detail(spark, tables_dir), GATE.cleaning_loss_limit)
 
 
 def dq_funnel_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HARD check: purchase events and purchasing users equal their anchors."""
     return quality.dq_funnel_anchor(metrics.funnel(prior_detail(spark, tables_dir)), GATE.buy_events, GATE.buy_users)
 
 
 def dq_funnel_monotonic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SOFT check: views at least carts and at least purchases."""
     return quality.dq_funnel_monotonic(metrics.funnel(prior_detail(spark, tables_dir)))
 
 
 def dq_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All twelve checks, each table aggregated once."""
     prior = prior_detail(spark, tables_dir)
     return quality.dq_gate(raw_log(spark, tables_dir), prior, metrics.funnel(prior), GATE)
 
 
 def dq_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve checks as one report with a verdict, written as JSON."""
     checks = dq_gate(spark, tables_dir)
     fixed = spark.createDataFrame(checks.collect(), quality.CHECK_SCHEMA)
     report = quality.dq_report(fixed)
@@ -351,6 +418,8 @@ def dq_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build detail, run the gate, write the report; on a HARD failure return the checks the raised
+    error carries."""
     db = new_database(spark, "gate")
     jobs.warehouse_detail_build(spark, db, f"{tables_dir}/behavior_log.parquet", "parquet", mode="full", window=W)
     try:
@@ -360,6 +429,8 @@ def quality_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly run end to end; returns the gate's checks (also when a HARD failure stops
+    publishing)."""
     db = new_database(spark, "nightly")
     try:
         return jobs.nightly_run(spark, f"{tables_dir}/behavior_log.parquet", "parquet", new_run_dir(spark, "nightly"), db, GATE)
@@ -368,12 +439,15 @@ def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spark_funnel_rfm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analysis job on the windowed events: funnel, conversion, segment summary and daily summary
+    as JSON."""
     return jobs.spark_funnel_rfm_job(spark, raw_log(spark, tables_dir), new_run_dir(spark, "analysis"), W)
 
 
 # --- reconciliation -----------------------------------------------------------------
 
 def reconcile_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw daily counts against detail daily counts per day and behaviour."""
     left = daily_behavior_counts(spark, tables_dir)
     detail = clean.filter_behaviors(detail_population(spark, tables_dir))
     right = reconcile.counts_by(detail, ["dt", "behavior"])
@@ -381,10 +455,12 @@ def reconcile_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_funnel_windowed_vs_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per behaviour: windowed rows, detail rows and what dedup removed."""
     return metrics.reconcile_funnel_windowed_vs_detail(raw_log(spark, tables_dir), W)
 
 
 def reconcile_prior_vs_rebuilt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored detail against a fresh rebuild, per day and behaviour."""
     left = reconcile.counts_by(prior_detail(spark, tables_dir), ["dt", "behavior"])
     right = reconcile.counts_by(detail_population(spark, tables_dir), ["dt", "behavior"])
     out = reconcile.reconcile(left, right, ["dt", "behavior"], "cnt", "prior_cnt", "rebuilt_cnt", fill_zero=True)
@@ -394,14 +470,17 @@ def reconcile_prior_vs_rebuilt(spark: SparkSession, tables_dir: str) -> DataFram
 # --- late events -------------------------------------------------------------------
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day: how late late events landed."""
     return late.late_arrival_profile(late_arrivals(spark, tables_dir), W.offset_s)
 
 
 def late_arrival_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: late rows, new keys and keys the stored detail already holds."""
     return late.late_arrival_impact(late_arrivals(spark, tables_dir), prior_detail(spark, tables_dir), W)
 
 
 def merge_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair repeated keys, then upsert late events into a copy of the stored detail."""
     _, target = _stored_detail(spark, tables_dir, "detail_merge")
     jobs.repair_repeated_keys(spark, target)
     jobs.merge_late_events(spark, target, late_arrivals(spark, tables_dir), W)
@@ -409,6 +488,7 @@ def merge_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge late events, then recompute and store the dashboard rows of the touched days only."""
     db, target = _stored_detail(spark, tables_dir, "dashboard_refresh")
     board = f"{db}.daily_dashboard"
     metrics.daily_dashboard(warehouse.read_detail(spark, target)).write.partitionBy("dt").format("parquet").saveAsTable(board)
@@ -432,6 +512,7 @@ def _late_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day, per-behaviour counts of late events kept current by a restartable stream."""
     run = new_run_dir(spark, "stream-daily")
     paths = streams.StreamPaths(f"{run}/checkpoint", f"{run}/counts")
     streams.run_daily_counts(_late_stream(spark, tables_dir), paths)
@@ -439,6 +520,7 @@ def streaming_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel of late events in the window kept current by a stream, exact distinct users."""
     run = new_run_dir(spark, "stream-funnel")
     paths = streams.StreamPaths(f"{run}/checkpoint", f"{run}/funnel")
     streams.run_funnel(_late_stream(spark, tables_dir), _late_stream(spark, tables_dir), paths)
@@ -446,6 +528,7 @@ def streaming_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing slot: rows and kinds of bad rows, kept current by a stream."""
     run = new_run_dir(spark, "stream-quality")
     paths = streams.StreamPaths(f"{run}/checkpoint", f"{run}/slots")
     streams.run_batch_quality(_late_stream(spark, tables_dir), paths)
@@ -453,6 +536,8 @@ def streaming_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_detail_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream late events into a copy of the stored detail, each new key once; returns the appended
+    rows."""
     _, target = _stored_detail(spark, tables_dir, "detail_stream")
     run = new_run_dir(spark, "stream-append")
     streams.run_detail_append(_late_stream(spark, tables_dir), target, f"{run}/checkpoint", W)
@@ -468,31 +553,38 @@ def streaming_detail_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- stored gate reports -------------------------------------------------------------
 
 def quality_history_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored gate reports flattened to one row per run and check."""
     return history.report_checks(gate_reports(spark, tables_dir))
 
 
 def quality_check_fail_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per check: runs, failures and the longest run of consecutive failures."""
     return history.check_fail_streaks(gate_reports(spark, tables_dir))
 
 
 def quality_verdict_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored reports whose verdict contradicts their HARD results."""
     return history.verdict_mismatch(gate_reports(spark, tables_dir))
 
 
 # --- approximate ------------------------------------------------------------------------
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily active users (HyperLogLog++)."""
     return approx.approx_daily_active_users(detail_population(spark, tables_dir))
 
 
 def approx_category_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact events and approximate distinct users per category."""
     return approx.approx_category_users(detail_population(spark, tables_dir))
 
 
 def approx_funnel_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact events and approximate distinct users per behaviour."""
     return approx.approx_funnel_users(windowed_log(spark, tables_dir))
 
 
 def approx_frequency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of events per user."""
     per_user = windowed_log(spark, tables_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("frequency"))
     return approx.approx_quantiles(per_user, "frequency", (0.5, 0.9, 0.99))
