@@ -56,7 +56,7 @@ def warehouse_detail_build(
     """Declare the raw table if absent, clean and deduplicate the window and
     write the day-partitioned detail table; returns the stored table."""
     raw_name = warehouse.register_raw_table(spark, db, "raw_events", raw_path, raw_format)
-    detail = clean.clean_events(spark.table(raw_name), window)
+    detail = clean.clean_events(warehouse.read_raw_table(spark, raw_name), window)
     target = f"{db}.{detail_table}"
     warehouse.write_detail(spark, detail, target, mode)
     return warehouse.read_detail(spark, target)
@@ -164,7 +164,7 @@ def nightly_run(
     Raises QualityGateFailed otherwise, after the report is written."""
     window = expect.window
     raw_name = warehouse.register_raw_table(spark, db, "raw_events", raw_path, raw_format)
-    raw = spark.table(raw_name)
+    raw = warehouse.read_raw_table(spark, raw_name)
     files.write_tsv(metrics.daily_behavior_counts(raw, window.offset_s), f"{out_dir}/daily_counts",
                     sort_by=["dt", "behavior"], single_file=True)
     files.write_tsv(metrics.user_behavior_counts(raw), f"{out_dir}/user_counts")

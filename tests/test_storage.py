@@ -61,6 +61,20 @@ def test_read_csv_honours_quotes_and_skips_blank_lines(spark):
     ], key=repr)
 
 
+def test_raw_csv_table_parses_like_the_csv_reader(spark):
+    lines = [("a.csv", 1, " 12 ,2,3,pv,1511700000"), ("a.csv", 2, "4,x,5,buy,1.5e9"), ("b.csv", 1, '"6","7","8","fav","9"')]
+    zone = os.path.join(scratch(), "zone")
+    files.land_raw(spark.createDataFrame(lines, LINES_SCHEMA), zone)
+    db = new_database(spark, "io")
+    name = warehouse.register_raw_table(spark, db, "raw_events", f"{zone}/lines", "csv")
+    assert warehouse.register_raw_table(spark, db, "raw_events", f"{zone}/lines", "csv") == name
+    table_rows = sorted(map(tuple, warehouse.read_raw_table(spark, name).collect()), key=repr)
+    reader_rows = sorted(map(tuple, files.read_events_csv(spark, f"{zone}/lines").select(
+        "user_id", "item_id", "category_id", "behavior", "ts").collect()), key=repr)
+    assert table_rows == reader_rows
+    assert (12, 2, 3, "pv", 1511700000) in table_rows and (4, None, 5, "buy", None) in table_rows
+
+
 def detail_rows(spark, rows):
     return spark.createDataFrame(rows, DETAIL_SCHEMA)
 
