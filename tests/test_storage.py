@@ -103,3 +103,19 @@ def test_mart_saved_only_when_absent(spark):
     assert [r.behavior for r in spark.table(f"{db}.m").collect()] == ["pv"]
     warehouse.save_mart(second, f"{db}.m", "overwrite")
     assert [r.behavior for r in spark.table(f"{db}.m").collect()] == ["buy"]
+
+
+def test_line_numbers_survive_files_split_into_many_blocks(spark):
+    lines = [("big.csv", i + 1, f"{i},{i * 7},{i % 5},pv,{1511700000 + i}") for i in range(400)]
+    lines += [("small.csv", 1, "1,2,3,buy,1511700000")]
+    zone = os.path.join(scratch(), "zone")
+    files.land_raw(spark.createDataFrame(lines, LINES_SCHEMA), zone)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        back = files.read_landed_lines(spark, zone)
+        assert back.rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, back.collect())) == sorted(lines)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
