@@ -239,3 +239,46 @@ def reconcile_funnel_windowed_vs_detail(raw: DataFrame, window: BusinessWindow =
         F.count(F.lit(1)).alias("detail_cnt"),
     )
     return per_b.withColumn("removed", F.col("windowed_cnt") - F.col("detail_cnt"))
+
+
+def item_conversion(detail: DataFrame, places: int = 6) -> DataFrame:
+    """Per item over rows with a non-null behaviour: views, purchases and
+    purchases per view rounded half up (NULL without views). The item-level
+    companion of category_conversion, with views as the denominator."""
+    per_item = (
+        detail.where(F.col("behavior").isNotNull())
+        .groupBy("item_id")
+        .agg(
+            F.count_if(F.col("behavior") == "pv").alias("views"),
+            F.count_if(F.col("behavior") == "buy").alias("purchases"),
+        )
+    )
+    rate = F.when(F.col("views") > 0, F.round(F.col("purchases") / F.col("views"), places))
+    return per_item.withColumn("buy_per_view", rate)
+
+
+def top_items(items: DataFrame, k: int = 100, min_views: int = 100) -> DataFrame:
+    """The k items with the most purchases per view among items with at least
+    min_views views, ties by item_id; a distributed top-k."""
+    order = [F.col("buy_per_view").desc_nulls_last(), F.col("item_id").asc_nulls_last()]
+    top = items.where(F.col("views") >= min_views).orderBy(*order).limit(k)
+    numbered = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return numbered.select("rank", "item_id", "views", "purchases", "buy_per_view")
+
+
+def repurchase_rate(windowed: DataFrame) -> DataFrame:
+    """Buyers (distinct non-null users with a purchase), repeat buyers (two or
+    more purchase events) and their share. Purchases are first counted per
+    user, so a hot account reaches the final step as one row."""
+    per_user = (
+        windowed.where((F.col("behavior") == "buy") & F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("_buys"))
+    )
+    out = per_user.agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("_buys") >= 2).alias("repeat_buyers"),
+    )
+    return out.withColumn(
+        "repeat_share", F.when(F.col("buyers") > 0, F.col("repeat_buyers") / F.col("buyers"))
+    )

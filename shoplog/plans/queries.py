@@ -297,6 +297,17 @@ def dedup_loss_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.dedup_loss_by_day(raw_log(spark, tables_dir), W)
 
 
+def top_items(spark: SparkSession, tables_dir: str, k: int = 100, min_views: int = 100) -> DataFrame:
+    """The items with the most purchases per view on the detail population
+    (at least min_views views), numbered 1..k."""
+    return metrics.top_items(metrics.item_conversion(detail_population(spark, tables_dir)), k, min_views)
+
+
+def repurchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers in the window, those who bought at least twice, and their share."""
+    return metrics.repurchase_rate(windowed_log(spark, tables_dir))
+
+
 # --- RFM ---------------------------------------------------------------------
 
 def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
