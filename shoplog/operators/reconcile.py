@@ -8,6 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _full_join(left: DataFrame, right: DataFrame, keys: Sequence[str], lcol: str, rcol: str) -> DataFrame:
+    """Full outer join on null-safe keys: keys (from either side), lcol, rcol."""
+    l = left.select(*[F.col(k).alias(f"_l_{k}") for k in keys], lcol)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], rcol)
+    cond = None
+    for k in keys:
+        part = l[f"_l_{k}"].eqNullSafe(r[f"_r_{k}"])
+        cond = part if cond is None else cond & part
+    joined = l.join(r, cond, "full_outer")
+    key_cols = [F.coalesce(F.col(f"_l_{k}"), F.col(f"_r_{k}")).alias(k) for k in keys]
+    return joined.select(*key_cols, lcol, rcol)
+
+
 def reconcile(
     left: DataFrame,
     right: DataFrame,
@@ -17,31 +30,40 @@ def reconcile(
     right_name: str,
     fill_zero: bool = False,
 ) -> DataFrame:
-    """Full outer join of two per-key figures on null-safe keys: one row per
-    key present on either side with both values and diff = left - right.
-    Absent sides are NULL, or 0 with fill_zero; diff treats absence as 0."""
-    lk = [F.col(k).alias(f"_l_{k}") for k in keys]
-    rk = [F.col(k).alias(f"_r_{k}") for k in keys]
-    l = left.select(*lk, F.col(metric).alias(left_name))
-    r = right.select(*rk, F.col(metric).alias(right_name))
-    cond = None
-    for k in keys:
-        part = l[f"_l_{k}"].eqNullSafe(r[f"_r_{k}"])
-        cond = part if cond is None else cond & part
-    joined = l.join(r, cond, "full_outer")
-    key_cols = [F.coalesce(F.col(f"_l_{k}"), F.col(f"_r_{k}")).alias(k) for k in keys]
+    """One figure per key from two tables: one row per key present on either
+    side with both values and diff = left - right. Absent sides are NULL, or
+    0 with fill_zero; diff treats absence as 0."""
+    joined = _full_join(
+        left.withColumnRenamed(metric, left_name), right.withColumnRenamed(metric, right_name),
+        keys, left_name, right_name,
+    )
     lv, rv = F.col(left_name), F.col(right_name)
     if fill_zero:
         lv, rv = F.coalesce(lv, F.lit(0)), F.coalesce(rv, F.lit(0))
     diff = F.coalesce(F.col(left_name), F.lit(0)) - F.coalesce(F.col(right_name), F.lit(0))
     return joined.select(
-        *key_cols,
+        *keys,
         lv.cast("bigint").alias(left_name),
         rv.cast("bigint").alias(right_name),
         diff.cast("bigint").alias("diff"),
     )
 
 
+def reconcile_metrics(left: DataFrame, right: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Several figures at once: both tables are unpivoted to (keys, metric,
+    value) and joined on keys and metric. One row per key and metric present
+    on either side with left, right (NULL when absent) and diff = left -
+    right, absence counting as 0."""
+
+    def longform(df: DataFrame, side: str) -> DataFrame:
+        cast = df.select(*keys, *[F.col(m).cast("double").alias(m) for m in metrics])
+        return cast.unpivot(list(keys), list(metrics), "metric", side)
+
+    joined = _full_join(longform(left, "left"), longform(right, "right"), [*keys, "metric"], "left", "right")
+    diff = F.coalesce(F.col("left"), F.lit(0.0)) - F.coalesce(F.col("right"), F.lit(0.0))
+    return joined.withColumn("diff", diff)
+
+
 def counts_by(df: DataFrame, keys: Sequence[str], name: str = "cnt") -> DataFrame:
     """Rows per key combination."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

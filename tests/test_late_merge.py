@@ -46,3 +46,15 @@ def test_reconcile_null_safe_keys_and_fill(spark):
     assert got == sorted([("a", 2, 3, -1), (None, 1, None, 1), ("b", None, 4, -4)], key=repr)
     filled = reconcile.reconcile(left, right, ["k"], "cnt", "l", "r", fill_zero=True)
     assert filled.where(F.col("k") == "b").first()["l"] == 0
+
+
+def test_reconcile_several_metrics(spark):
+    left = spark.createDataFrame([("d1", 5, 2), ("d2", 1, 1)], "dt string, pv bigint, buy bigint")
+    right = spark.createDataFrame([("d1", 4, 2), ("d3", 7, 0)], "dt string, pv bigint, buy bigint")
+    got = {(r.dt, r.metric): (r.left, r.right, r.diff)
+           for r in reconcile.reconcile_metrics(left, right, ["dt"], ["pv", "buy"]).collect()}
+    assert got == {
+        ("d1", "pv"): (5.0, 4.0, 1.0), ("d1", "buy"): (2.0, 2.0, 0.0),
+        ("d2", "pv"): (1.0, None, 1.0), ("d2", "buy"): (1.0, None, 1.0),
+        ("d3", "pv"): (None, 7.0, -7.0), ("d3", "buy"): (None, 0.0, 0.0),
+    }
