@@ -68,16 +68,22 @@ def conversion_rates(windowed: DataFrame, base: str = "pv", stages: tuple[str, .
     """Share of `base` users reached by each stage, one row per stage even when
     absent. Stages are independent distinct counts, so a rate can exceed 1;
     it is NULL when nobody did the base behaviour."""
-    spark = windowed.sparkSession
     users = (
         windowed.where(F.col("behavior").isin(list(stages)))
         .groupBy("behavior")
         .agg(F.count_distinct("user_id").alias("users"))
     )
+    return conversion_from_users(users, base, stages)
+
+
+def conversion_from_users(users: DataFrame, base: str = "pv", stages: tuple[str, ...] = KNOWN_BEHAVIORS) -> DataFrame:
+    """Conversion rows from distinct users per behaviour (a funnel's
+    behavior and users columns); behaviours outside `stages` are ignored."""
+    spark = users.sparkSession
     # A fixed frame of the stage names: one row per stage, so broadcasting it
     # and ranging a window over it are bounded by the stage count.
     names = spark.createDataFrame([(s,) for s in stages], "behavior string")
-    joined = F.broadcast(names).join(users, "behavior", "left").select(
+    joined = F.broadcast(names).join(users.select("behavior", "users"), "behavior", "left").select(
         "behavior", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
     )
     base_users = F.max(F.when(F.col("behavior") == base, F.col("users"))).over(Window.partitionBy())
@@ -88,6 +94,29 @@ def conversion_rates(windowed: DataFrame, base: str = "pv", stages: tuple[str, .
     )
 
 
+def user_day_rollup(windowed_with_dt: DataFrame) -> DataFrame:
+    """One row per (user, day): events n, purchases buys and the latest ts.
+
+    The daily summary and the RFM figures both derive from it, so a job that
+    needs both scans and shuffles the events once. Numeric keys keep the
+    partial aggregation cheap, and a hot account becomes one row per day."""
+    return windowed_with_dt.groupBy("user_id", "dt").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("behavior") == "buy").alias("buys"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
+def daily_summary_from_rollup(rollup: DataFrame) -> DataFrame:
+    """daily_summary() from a user_day_rollup: each (user, day) is one row,
+    so active users are a plain count of non-null users."""
+    return rollup.groupBy("dt").agg(
+        F.count_if(F.col("user_id").isNotNull()).alias("dau"),
+        F.sum("n").cast("bigint").alias("events"),
+        F.sum("buys").cast("bigint").alias("buys"),
+    )
+
+
 def daily_dashboard(detail: DataFrame) -> DataFrame:
     """Per day: distinct active users and a count per known behaviour (0 when
     none). Unknown behaviours only add to dau."""

@@ -38,6 +38,19 @@ def rfm_metrics(windowed: DataFrame, offset_s: int = DEFAULT_WINDOW.offset_s) ->
     return per_user.select("user_id", recency.cast("int").alias("recency_d"), "frequency", "buy_cnt")
 
 
+def rfm_metrics_from_rollup(rollup: DataFrame, offset_s: int = DEFAULT_WINDOW.offset_s) -> DataFrame:
+    """rfm_metrics() from a per (user, day) rollup with columns n, buys and
+    last_ts."""
+    per_user = rollup.groupBy("user_id").agg(
+        F.max("last_ts").alias("_last_ts"),
+        F.sum("n").cast("bigint").alias("frequency"),
+        F.sum("buys").cast("bigint").alias("buy_cnt"),
+    )
+    overall_last = rollup.agg(F.max("last_ts")).scalar()
+    recency = F.datediff(local_day(overall_last, offset_s), local_day("_last_ts", offset_s))
+    return per_user.select("user_id", recency.cast("int").alias("recency_d"), "frequency", "buy_cnt")
+
+
 def global_tiles(df: DataFrame, order: Sequence[Column], n: int, out_col: str) -> DataFrame:
     """Add `out_col`, the ntile(n) of each row in the total `order`, without
     gathering the rows into one partition.

@@ -7,6 +7,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,41 +97,68 @@ class AnalysisOutputs:
     daily: DataFrame
 
 
-def funnel_rfm_analysis(raw: DataFrame, window: BusinessWindow = DEFAULT_WINDOW) -> AnalysisOutputs:
-    """The analysis job's results on the windowed population (no dedup)."""
-    windowed = clean.filter_time_window(raw.select("user_id", "behavior", "ts"), window)
-    segments = rfm.rfm_segments(rfm.rfm_metrics(windowed, window.offset_s))
+def windowed_events(raw: DataFrame, window: BusinessWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The analysis job's population: windowed events, no dedup."""
+    return clean.filter_time_window(raw.select("user_id", "behavior", "ts"), window)
+
+
+def funnel_rfm_analysis(windowed: DataFrame, rollup: DataFrame, offset_s: int = DEFAULT_WINDOW.offset_s) -> AnalysisOutputs:
+    """The analysis job's results. The funnel (and conversion, derived from
+    its user counts) aggregates the events per behaviour; the daily summary
+    and RFM figures come from one per (user, day) rollup. Persist `rollup`
+    first: the RFM tiles checkpoint eagerly, which runs it right away."""
+    funnel = metrics.funnel(windowed)
+    segments = rfm.rfm_segments(rfm.rfm_metrics_from_rollup(rollup, offset_s))
     return AnalysisOutputs(
-        funnel=metrics.funnel(windowed),
-        conversion=metrics.conversion_rates(windowed),
+        funnel=funnel,
+        conversion=metrics.conversion_from_users(funnel),
         segments=segments,
         segment_summary=rfm.rfm_segment_summary(segments),
-        daily=metrics.daily_summary(clean.with_local_day(windowed, window.offset_s)),
+        daily=metrics.daily_summary_from_rollup(rollup),
     )
 
 
 def spark_funnel_rfm_job(spark: SparkSession, raw: DataFrame, out_dir: str, window: BusinessWindow = DEFAULT_WINDOW) -> DataFrame:
     """Funnel, conversion, RFM segment summary and daily summary of the
-    windowed events, each overwriting one JSON-lines file. Returns (output,
+    windowed events, each overwriting one JSON-lines file. Two aggregations
+    read the events: one per behaviour (funnel, conversion) and one per
+    (user, day) (daily summary, RFM). Both small results are kept in executor
+    memory (spilling to disk) while the outputs are written and released
+    afterwards; a lost block is recomputed from the scan. Returns (output,
     rows) read back from what was written."""
-    res = funnel_rfm_analysis(raw, window)
-    outputs = {
-        "funnel": (res.funnel, ["behavior"]),
-        "conversion": (res.conversion, None),
-        "rfm_segments": (res.segment_summary, ["segment"]),
-        "daily": (res.daily, ["dt"]),
-    }
-    for name, (df, order) in outputs.items():
-        files.write_json(df, f"{out_dir}/{name}", sort_by=order)
-    # One JSON object per line: counting lines needs no schema inference.
-    counts = [
-        spark.read.text(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
-        for name in outputs
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    windowed = windowed_events(raw, window)
+    rollup = metrics.user_day_rollup(clean.with_local_day(windowed, window.offset_s))
+    rollup.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [rollup]
+    try:
+        res = funnel_rfm_analysis(windowed, rollup, window.offset_s)
+        funnel = res.funnel.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(funnel)
+        outputs = {
+            "funnel": (funnel, ["behavior"]),
+            "conversion": (metrics.conversion_from_users(funnel), None),
+            "rfm_segments": (res.segment_summary, ["segment"]),
+            "daily": (res.daily, ["dt"]),
+        }
+        for name, (df, order) in outputs.items():
+            files.write_json(df, f"{out_dir}/{name}", sort_by=order)
+    finally:
+        for df in kept:
+            df.unpersist()
+    return written_rows(spark, out_dir, list(outputs))
+
+
+def written_rows(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
+    """(output, rows) for JSON-lines outputs below out_dir, in one read: one
+    JSON object per line, so counting lines needs no schema inference. An
+    output that wrote no line counts 0."""
+    lines = spark.read.text([f"{out_dir}/{n}" for n in names]).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1).alias("output")
+    )
+    counts = lines.groupBy("output").agg(F.count(F.lit(1)).alias("rows"))
+    expected = spark.createDataFrame([(n,) for n in names], "output string")
+    joined = expected.join(counts, "output", "left")
+    return joined.select("output", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 def quality_gate_job(

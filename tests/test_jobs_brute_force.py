@@ -109,3 +109,25 @@ def test_gate_job_and_nightly_run_return_twelve_checks(spark):
     assert len(gate) == 12 and gate == nightly
     report = queries.dq_report(spark, folder).collect()[0]
     assert report.verdict == "FAIL" and len(report.checks) == 12
+
+
+@pytest.mark.parametrize("table_set", SETS)
+def test_analysis_outputs_from_rollup_equal_direct_queries(spark, table_set):
+    from shoplog.plans import jobs
+
+    folder = tables_dir(table_set)
+    from shoplog.operators import clean, metrics
+
+    windowed = jobs.windowed_events(queries.raw_log(spark, folder))
+    rollup = metrics.user_day_rollup(clean.with_local_day(windowed))
+    res = jobs.funnel_rfm_analysis(windowed, rollup)
+    pairs = [
+        (res.funnel, queries.funnel_windowed(spark, folder)),
+        (res.conversion, queries.conversion_rates(spark, folder)),
+        (res.daily, queries.daily_summary(spark, folder)),
+        (res.segments, queries.rfm_segments(spark, folder)),
+        (res.segment_summary, queries.rfm_segment_summary(spark, folder)),
+    ]
+    for got, want in pairs:
+        assert got.columns == want.columns
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
