@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplog.config import DEFAULT_WINDOW, EVENT_KEY, KNOWN_BEHAVIORS, BusinessWindow
+from shoplog.config import DEFAULT_WINDOW, EVENT_KEY, KNOWN_BEHAVIORS, SECONDS_PER_DAY, BusinessWindow
 from shoplog.functions import percent_text
 from shoplog.operators.clean import filter_behaviors, filter_time_window, filter_valid_ts, with_local_day
 
@@ -94,17 +94,22 @@ def conversion_from_users(users: DataFrame, base: str = "pv", stages: tuple[str,
     )
 
 
-def user_day_rollup(windowed_with_dt: DataFrame) -> DataFrame:
-    """One row per (user, day): events n, purchases buys and the latest ts.
+def user_day_rollup(windowed: DataFrame, offset_s: int = DEFAULT_WINDOW.offset_s) -> DataFrame:
+    """One row per (user, local day): events n, purchases buys and the latest
+    ts, for windowed events (usable ts).
 
     The daily summary and the RFM figures both derive from it, so a job that
-    needs both scans and shuffles the events once. Numeric keys keep the
-    partial aggregation cheap, and a hot account becomes one row per day."""
-    return windowed_with_dt.groupBy("user_id", "dt").agg(
+    needs both scans and shuffles the events once. The day is grouped as an
+    integer and turned into a DATE after the aggregate, so per-event work is
+    two integer operations; a hot account becomes one row per day."""
+    shifted = F.col("ts") + F.lit(offset_s)
+    day = ((shifted - F.pmod(shifted, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)).cast("int")
+    per_day = windowed.groupBy("user_id", day.alias("_day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("behavior") == "buy").alias("buys"),
         F.max("ts").alias("last_ts"),
     )
+    return per_day.select("user_id", F.date_from_unix_date("_day").alias("dt"), "n", "buys", "last_ts")
 
 
 def daily_summary_from_rollup(rollup: DataFrame) -> DataFrame:

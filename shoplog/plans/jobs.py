@@ -127,7 +127,7 @@ def spark_funnel_rfm_job(spark: SparkSession, raw: DataFrame, out_dir: str, wind
     afterwards; a lost block is recomputed from the scan. Returns (output,
     rows) read back from what was written."""
     windowed = windowed_events(raw, window)
-    rollup = metrics.user_day_rollup(clean.with_local_day(windowed, window.offset_s))
+    rollup = metrics.user_day_rollup(windowed, window.offset_s)
     rollup.persist(StorageLevel.MEMORY_AND_DISK)
     kept = [rollup]
     try:

@@ -116,10 +116,10 @@ def test_analysis_outputs_from_rollup_equal_direct_queries(spark, table_set):
     from shoplog.plans import jobs
 
     folder = tables_dir(table_set)
-    from shoplog.operators import clean, metrics
+    from shoplog.operators import metrics
 
     windowed = jobs.windowed_events(queries.raw_log(spark, folder))
-    rollup = metrics.user_day_rollup(clean.with_local_day(windowed))
+    rollup = metrics.user_day_rollup(windowed)
     res = jobs.funnel_rfm_analysis(windowed, rollup)
     pairs = [
         (res.funnel, queries.funnel_windowed(spark, folder)),
