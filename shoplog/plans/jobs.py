@@ -196,10 +196,13 @@ def nightly_run(
     files.write_tsv(metrics.daily_behavior_counts(raw, window.offset_s), f"{out_dir}/daily_counts",
                     sort_by=["dt", "behavior"], single_file=True)
     files.write_tsv(metrics.user_behavior_counts(raw), f"{out_dir}/user_counts")
+    _log.info("raw daily and per-user counts exported to %s", out_dir)
     detail_table = f"{db}.detail"
     warehouse.write_detail(spark, clean.clean_events(raw, window), detail_table, mode="full")
-    warehouse.drop_partitions(spark, detail_table, window.first_day, window.last_day)
+    stale = warehouse.drop_partitions(spark, detail_table, window.first_day, window.last_day)
+    _log.info("detail table %s rebuilt; stale days dropped: %s", detail_table, stale or "none")
     checks = quality_gate_job(spark, raw, detail_table, f"{out_dir}/dq_report", expect)
+    _log.info("quality gate passed; publishing marts and analyses")
     warehouse_marts_build(spark, detail_table, db, mode="overwrite").collect()
     spark_funnel_rfm_job(spark, raw, f"{out_dir}/analysis", window).collect()
     return checks
