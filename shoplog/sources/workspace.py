@@ -3,23 +3,28 @@ directory, never a machine-local temporary folder."""
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir (or set with
-    SparkContext.setCheckpointDir). Raises when the session has none."""
+    SparkContext.setCheckpointDir). When the session names none, a folder
+    below the session's warehouse directory (where the cluster keeps its
+    tables, so every executor reaches it) becomes the checkpoint directory."""
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
-        found = sc.getConf().get("spark.checkpoint.dir", None)
-        if found:
-            sc.setCheckpointDir(found)
-            found = sc.getCheckpointDir()
-    if not found:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        named = sc.getConf().get("spark.checkpoint.dir", None)
+        if not named:
+            named = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shoplog_checkpoints"
+            _log.warning("spark.checkpoint.dir is not set; using %s", named)
+        sc.setCheckpointDir(named)
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 
