@@ -31,3 +31,18 @@ def test_window_filter_and_columns_reach_the_scan(spark):
     text = plan_text(queries.funnel(spark, tables_dir("sf0.001")))
     assert "GreaterThanOrEqual(ts,1511539200)" in text and "LessThanOrEqual(ts,1512316799)" in text
     assert "category_id" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_quintiles_gather_only_partition_counts(spark):
+    """The only single-partition exchange in the segment plan carries one row
+    per sorted partition (the offsets), never the users."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = plan_text(queries.rfm_segments(spark, tables_dir("sf0.001"))).split("\n")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    gathers = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert gathers
+    for i in gathers:
+        child = lines[i + 1]
+        assert "HashAggregate" in child and "_pid" in child, child
