@@ -102,7 +102,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all sources to their target weights: the words taken from every
     document, and its positions in training."""
     docs = read_table(spark, tables_dir, "documents")
-    plan = mixing.plan_mix(docs)
+    plan = mixing.plan_mix(docs, carry="doc_id")
     return plan.select(
         "row.doc_id", "size", "source_size", "target",
         (F.col("size") * F.size("positions")).alias("taken"), "positions",

@@ -101,6 +101,7 @@ def running_total(rows: DataFrame, group: str, order: list[str], amount: Column,
     starts = (
         rows.groupBy(group, "_chunk").agg(F.sum("_amount").alias("_start_amount"))
         .select(group, "_chunk", before.alias("_start"))
+        .repartition(group, "_chunk")  # as the rows are, so that these need not move again
     )
     inside = F.sum("_amount").over(Window.partitionBy(F.col(group), F.col("_chunk")).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
     return (
