@@ -27,6 +27,8 @@ def components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     folder = new_run_dir(spark, "components")
     links = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct()
+    links.write.parquet(f"{folder}/edges")  # each round reads its links several times
+    links = spark.read.parquet(f"{folder}/edges")
     state, turn = None, 0
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))

@@ -18,7 +18,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 LOWER_ASCII = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 # Entries a worker's table of seen words may hold before it starts afresh.
-MAX_SEEN_WORDS = 500_000
+MAX_SEEN_WORDS = 250_000
 
 
 class SeenWords(dict):
