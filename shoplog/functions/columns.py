@@ -67,12 +67,16 @@ def is_known_behavior(c: str | Column = "behavior", allowed: Sequence[str] = KNO
     return _col(c).isin(list(allowed))
 
 
-def percent_text(ratio: str | Column, places: int = 4) -> Column:
-    """100 * ratio rounded half up to `places` decimals, with a percent sign
-    (0.683264 -> '68.3264%'). NULL stays NULL."""
-    r = _col(ratio)
-    pct = F.round(r * F.lit(100.0), places)
-    return F.when(r.isNotNull(), F.format_string(f"%.{places}f%%", pct))
+def percent_text(part: str | Column, whole: str | Column, places: int = 4) -> Column:
+    """100 * part / whole of two counts, rounded half up to `places` decimals, with
+    a percent sign (23 of 640 -> '3.5938%'). Whole-number arithmetic, so ties are
+    exact. NULL when either count is NULL or whole is not positive."""
+    p, w = _col(part).cast("decimal(20,0)"), _col(whole).cast("decimal(20,0)")
+    steps = 10 ** (places + 2)
+    # twice the count of steps, and one half up, in whole numbers
+    rounded = F.call_function("div", F.abs(p) * F.lit(2 * steps).cast("decimal(10,0)") + w, w * F.lit(2).cast("decimal(1,0)"))
+    text = (rounded.cast("decimal(20,0)") * F.lit(f"{10 ** -places:.{places}f}").cast(f"decimal({places},{places})")).cast("string")
+    return F.when(w > 0, F.concat(F.when((p < 0) & (rounded > 0), F.lit("-")).otherwise(F.lit("")), text, F.lit("%")))
 
 
 def eq_null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:

@@ -85,7 +85,8 @@ def repeated_key_days(detail: DataFrame) -> DataFrame:
     return counts.where(F.col("_n") > 1).select("dt").distinct()
 
 
-def repaired_days(detail: DataFrame, days: DataFrame, offset_s: int = DEFAULT_WINDOW.offset_s) -> DataFrame:
-    """One row per key for the given days, smallest non-null category_id."""
-    stored = detail.join(F.broadcast(days), "dt", "left_semi").select(*EVENT_COLUMNS)
+def repaired_days(detail: DataFrame, days: list, offset_s: int = DEFAULT_WINDOW.offset_s) -> DataFrame:
+    """One row per key for the given days, smallest non-null category_id. Only
+    those days of a partitioned table are read."""
+    stored = detail.where(F.col("dt").isin(days)).select(*EVENT_COLUMNS)
     return with_local_day(dedup_events(stored), offset_s)

@@ -80,17 +80,16 @@ def conversion_from_users(users: DataFrame, base: str = "pv", stages: tuple[str,
     """Conversion rows from distinct users per behaviour (a funnel's
     behavior and users columns); behaviours outside `stages` are ignored."""
     spark = users.sparkSession
-    # A fixed frame of the stage names: one row per stage, so broadcasting it
-    # and ranging a window over it are bounded by the stage count.
+    # One row per stage, so a window over them all is bounded by the stage count.
     names = spark.createDataFrame([(s,) for s in stages], "behavior string")
-    joined = F.broadcast(names).join(users.select("behavior", "users"), "behavior", "left").select(
+    joined = names.join(users.select("behavior", "users"), "behavior", "left").select(
         "behavior", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
     )
     base_users = F.max(F.when(F.col("behavior") == base, F.col("users"))).over(Window.partitionBy())
     with_base = joined.withColumn("base_users", F.coalesce(base_users, F.lit(0)).cast("bigint"))
     rate = F.when(F.col("base_users") > 0, F.col("users") / F.col("base_users"))
     return with_base.select("behavior", "users", "base_users", rate.alias("rate")).withColumn(
-        "rate_pct", percent_text("rate")
+        "rate_pct", percent_text("users", F.when(F.col("base_users") > 0, F.col("base_users")))
     )
 
 
@@ -140,15 +139,17 @@ def daily_summary(windowed_with_dt: DataFrame) -> DataFrame:
     )
 
 
-def category_conversion(detail: DataFrame, places: int = 6) -> DataFrame:
-    """Per category over rows with a non-null behaviour: pv = all such rows
-    (not only views), buy = purchases, cvr = buy / pv rounded half up."""
+def category_conversion(detail: DataFrame, places: int = 6, denominator: str = "events") -> DataFrame:
+    """Per category over rows with a non-null behaviour: buy = purchases and
+    cvr = buy / pv rounded half up. With denominator="events", pv counts all such
+    rows; with "pv", only page views, and cvr is NULL where there are none."""
+    counted = F.count(F.lit(1)) if denominator == "events" else F.count_if(F.col("behavior") == denominator)
     per_cat = (
         detail.where(F.col("behavior").isNotNull())
         .groupBy("category_id")
-        .agg(F.count(F.lit(1)).alias("pv"), F.count_if(F.col("behavior") == "buy").alias("buy"))
+        .agg(counted.alias("pv"), F.count_if(F.col("behavior") == "buy").alias("buy"))
     )
-    return per_cat.withColumn("cvr", F.round(F.col("buy") / F.col("pv"), places))
+    return per_cat.withColumn("cvr", F.round(F.try_divide("buy", "pv"), places))
 
 
 def top_categories(categories: DataFrame, k: int = 20, by: str = "cvr", min_events: int = 0) -> DataFrame:

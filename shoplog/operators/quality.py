@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,7 +137,7 @@ def check_duplicate_keys(rows: Column, keys: Column) -> Column:
 
 def check_cleaning_loss(raw_rows: Column, detail_rows: Column, limit: float = 0.05) -> Column:
     loss = F.when(raw_rows > 0, F.lit(1.0) - detail_rows / raw_rows)
-    return _row("cleaning_loss", SOFT, percent_text(loss), f"<{limit * 100:g}%", loss < limit)
+    return _row("cleaning_loss", SOFT, percent_text(raw_rows - detail_rows, raw_rows), f"<{limit * 100:g}%", loss < limit)
 
 
 def check_funnel_anchor(buy: Column, buy_users: Column, events: int, users: int) -> Column:
@@ -256,8 +257,9 @@ def dq_report(checks: DataFrame) -> DataFrame:
     verdict FAIL when any HARD check failed (SOFT failures alone give PASS)."""
     entry = F.struct("check", "level", "actual", "expect", "pass")
     hard_failed = F.bool_or((F.col("level") == HARD) & ~F.col("pass"))
+    made_at = datetime.now(timezone.utc)  # one time, however often the report is evaluated
     return checks.agg(
-        F.current_timestamp().alias("run_ts"),
+        F.lit(made_at).alias("run_ts"),
         F.sort_array(F.collect_list(entry)).alias("checks"),
         F.when(F.coalesce(hard_failed, F.lit(False)), "FAIL").otherwise("PASS").alias("verdict"),
     )

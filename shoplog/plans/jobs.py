@@ -223,6 +223,5 @@ def repair_repeated_keys(spark: SparkSession, detail_table: str, offset_s: int =
     detail = warehouse.read_detail(spark, detail_table)
     days = [r["dt"] for r in late.repeated_key_days(detail).collect()]
     if days:
-        day_frame = spark.createDataFrame([(d,) for d in days], "dt date")
-        warehouse.write_detail(spark, late.repaired_days(detail, day_frame, offset_s), detail_table, mode="dynamic")
+        warehouse.write_detail(spark, late.repaired_days(detail, days, offset_s), detail_table, mode="dynamic")
     return days

@@ -305,7 +305,13 @@ def top_items(spark: SparkSession, tables_dir: str, k: int = 100, min_views: int
 
 def repurchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buyers in the window, those who bought at least twice, and their share."""
-    return metrics.repurchase_rate(windowed_log(spark, tables_dir))
+    return metrics.repurchase_rate(detail_population(spark, tables_dir))
+
+
+def category_view_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category of the detail population: page views, purchases, and purchases
+    per page view."""
+    return metrics.category_conversion(detail_population(spark, tables_dir), denominator="pv")
 
 
 # --- RFM ---------------------------------------------------------------------

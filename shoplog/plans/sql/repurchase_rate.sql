@@ -1,5 +1,5 @@
 WITH per_user AS (
-    SELECT user_id, count(*) AS buys
+    SELECT user_id, count(DISTINCT (item_id, ts)) AS buys
     FROM behavior_log
     WHERE ts BETWEEN 1511539200 AND 1512316799 AND behavior = 'buy' AND user_id IS NOT NULL
     GROUP BY user_id

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from shoplog.functions import parse_long
 
 _BOM = "\ufeff"
-# Largest per-block or per-file table joined by broadcast; beyond it the
-# planner's shuffle join takes over.
-MAX_BROADCAST_ROWS = 2_000_000
 # Raw zone layout: one folder per source file, and a manifest beside the lines.
 _LINES = "lines"
 _MANIFEST = "manifest"
@@ -56,8 +53,7 @@ def read_landed_lines(spark: SparkSession, zone: str) -> DataFrame:
     Files are split across tasks as usual. A line's number is the count of
     lines in the file's earlier blocks plus its position in its block. The
     block table has one row per file block (input size / split size), keyed
-    by two longs (hashed path, block start) so that it stays small enough to
-    broadcast. A file scan's partitions and row order are fixed by the files,
+    by two longs (hashed path, block start) so that it stays small. A file scan's partitions and row order are fixed by the files,
     so the monotonic ids agree between the two uses of the scan."""
     raw = (
         spark.read.option("lineSep", "\n")
@@ -75,14 +71,11 @@ def read_landed_lines(spark: SparkSession, zone: str) -> DataFrame:
     )
     w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    # Blocks number at most (files + scan partitions); both come from the file
-    # listing, so the bound is known before any job runs.
-    small = len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= MAX_BROADCAST_ROWS
-    numbered = raw.join(F.broadcast(offsets) if small else offsets, ["_file", "_block"])
+    numbered = raw.join(offsets, ["_file", "_block"])
     line_no = (F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).cast("bigint")
     manifest = spark.read.parquet(f"{zone}/{_MANIFEST}").select("src_file", "opens_with_bom")
     with_no = numbered.select("src_file", line_no.alias("line_no"), "value").join(
-        F.broadcast(manifest) if small else manifest, "src_file", "left"
+        manifest, "src_file", "left"
     )
     restored = F.when(
         (F.col("line_no") == 1) & F.coalesce(F.col("opens_with_bom"), F.lit(False)),
@@ -114,7 +107,7 @@ def write_tsv(df: DataFrame, path: str, sort_by: Sequence[str] | None = None, si
     the part files are globally ordered; single_file is for small results
     (a few thousand rows) only."""
     if single_file:
-        out = df.coalesce(1)
+        out = df.repartition(1)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
     else:
@@ -127,7 +120,7 @@ def write_tsv(df: DataFrame, path: str, sort_by: Sequence[str] | None = None, si
 def write_json(df: DataFrame, path: str, sort_by: Sequence[str] | None = None, single_file: bool = True) -> None:
     """Overwrite `path` with JSON lines; one sorted file for small results."""
     if single_file:
-        out = df.coalesce(1)
+        out = df.repartition(1)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
     else:

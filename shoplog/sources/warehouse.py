@@ -1,14 +1,15 @@
 """The day-partitioned detail table, the raw table declaration and marts.
 
-The detail table is a managed catalog table in a database whose folder sits
-in shared storage. Writes go through its path, so the `partitionOverwriteMode`
-writer option decides whether untouched days survive; the catalog then learns
-new days with RECOVER PARTITIONS. Dropping a day is a catalog operation, which
-removes the managed day's files."""
+The detail table is a catalog table in a database whose folder sits in shared
+storage. A write puts its days in a new folder first, and only then points the
+catalog's days at it. A stop at any moment leaves each day as it was or as it will
+be, so a rerun gives the table of an undisturbed run. Superseded folders stay until
+the table is dropped. Marts are written the same way."""
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,18 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 def create_detail_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Create (or replace) the detail table holding `rows`, partitioned by dt."""
-    _layout(rows).write.mode("overwrite").partitionBy("dt").format("parquet").saveAsTable(table)
+    write_detail(spark, rows, table, mode="full")
+
+
+def _declare_detail_table(spark: SparkSession, table: str) -> None:
+    """Create the detail table, without rows, if it is absent."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, dt date) USING parquet PARTITIONED BY (dt)")
+
+
+def _stored_days(spark: SparkSession, table: str) -> list[str]:
+    """The table's days, as the catalog lists them."""
+    return [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
 def write_detail(spark: SparkSession, rows: DataFrame, table: str, mode: str = "dynamic") -> None:
@@ -67,22 +79,30 @@ def write_detail(spark: SparkSession, rows: DataFrame, table: str, mode: str = "
     other day as it was; mode="full" replaces the whole table, so no earlier
     day survives. Rows are rebalanced on dt, so each day is written by as many
     tasks as its size needs rather than by one."""
-    if mode == "full" or not spark.catalog.tableExists(table):
-        create_detail_table(spark, table, rows)
-        return
-    if mode != "dynamic":
+    if mode not in ("full", "dynamic"):
         raise ValueError(f"unknown mode {mode!r}")
-    (
-        _layout(rows)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
-        .parquet(table_location(spark, table))
-    )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    _declare_detail_table(spark, table)
+    # Readers of the table's folder skip names that begin with an underscore.
+    folder = f"{table_location(spark, table)}/_days/{uuid.uuid4().hex}"
+    laid_out = _layout(rows)
+    laid_out.write.partitionBy("dt").parquet(folder)
+    written = spark.read.schema(laid_out.schema).parquet(folder).select("dt").distinct()
+    days = sorted(row["dt"].isoformat() for row in written.collect())
+    for day in days:
+        place = f"'{folder}/dt={day}'"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt = DATE'{day}') LOCATION {place}")
+        spark.sql(f"ALTER TABLE {table} PARTITION (dt = DATE'{day}') SET LOCATION {place}")
+    if mode == "full":
+        _drop_days(spark, table, sorted(set(_stored_days(spark, table)) - set(days)))
     spark.catalog.refreshTable(table)
 
 
+def _drop_days(spark: SparkSession, table: str, days: list[str]) -> None:
+    if days:
+        specs = ", ".join(f"PARTITION (dt = DATE'{day}')" for day in days)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+
 def _layout(rows: DataFrame) -> DataFrame:
     return rows.select(*DETAIL_COLUMNS).hint("rebalance", "dt")
 
@@ -113,16 +133,9 @@ def drop_partitions(
     """Drop every day of `table` outside first..last; returns the days dropped.
     Dropping an absent day is not an error, so a second call changes nothing.
     Only the partition list (one row per day) reaches the driver."""
-    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    stale = []
-    for part in parts:
-        day = _dt.date.fromisoformat(part.split("=", 1)[1])
-        if day < first or day > last:
-            stale.append(day.isoformat())
-    if stale:
-        specs = ", ".join(f"PARTITION (dt = DATE'{d}')" for d in stale)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-        spark.catalog.refreshTable(table)
+    stale = [day for day in _stored_days(spark, table) if not first <= _dt.date.fromisoformat(day) <= last]
+    _drop_days(spark, table, stale)
+    spark.catalog.refreshTable(table)
     return stale
 
 
@@ -131,11 +144,22 @@ def save_mart(df: DataFrame, table: str, mode: str = "overwrite") -> None:
     otherwise leaves the stored rows untouched; "overwrite" replaces it."""
     if mode not in ("overwrite", "ignore"):
         raise ValueError(f"unknown mode {mode!r}")
-    df.write.mode(mode).format("parquet").saveAsTable(table)
+    spark = df.sparkSession
+    if mode == "ignore" and spark.catalog.tableExists(table):
+        return
+    db, _, name = table.rpartition(".")
+    database = spark.catalog.getDatabase(db or spark.catalog.currentDatabase())
+    folder = f"{database.locationUri}/_marts/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
 
 
 def append_detail(spark: SparkSession, rows: DataFrame, table: str) -> None:
-    """Append detail rows to `table` and register any new day."""
-    _layout(rows).write.mode("append").partitionBy("dt").parquet(table_location(spark, table))
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    """Append detail rows to `table`. New days are registered before any file is
+    written, so after a stop a reader sees whatever was committed."""
+    days = {row["dt"].isoformat() for row in rows.select("dt").distinct().collect()}
+    for day in sorted(days - set(_stored_days(spark, table))):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt = DATE'{day}')")
+    _layout(rows).write.mode("append").insertInto(table)
     spark.catalog.refreshTable(table)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplog.operators import reconcile
@@ -39,6 +40,28 @@ def test_merge_collapses_keys_and_is_idempotent(spark):
         assert got == [(1, 2, D26), (2, 3, D22), (3, 3, D22), (5, None, D26)]
 
 
+def test_merge_stopped_halfway_loses_nothing(spark, monkeypatch):
+    """The write stops after its files are written and before any day is moved; then
+    a rerun gives the table of an undisturbed run."""
+    table = f"{new_database(spark, 'stopped')}.detail"
+    warehouse.create_detail_table(spark, table, spark.createDataFrame([(1, 1, 1, "pv", T, D26), (2, 1, 1, "pv", T, D26)], DETAIL))
+    late_rows = spark.createDataFrame([(3, 1, 1, "buy", T, dt.datetime(2017, 11, 27), 1)], LATE)
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*_):
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "sorted", stop, raising=False)
+        with pytest.raises(Stopped):
+            jobs.merge_late_events(spark, table, late_rows)
+    assert warehouse.read_detail(spark, table).count() == 2
+    jobs.merge_late_events(spark, table, late_rows)
+    assert sorted(r.user_id for r in warehouse.read_detail(spark, table).collect()) == [1, 2, 3]
+
+
 def test_reconcile_null_safe_keys_and_fill(spark):
     left = spark.createDataFrame([("a", 2), (None, 1)], "k string, cnt bigint")
     right = spark.createDataFrame([("a", 3), ("b", 4)], "k string, cnt bigint")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -13,16 +12,14 @@ from shoplog.functions import percent_text
 from shoplog.operators import metrics
 
 
-def half_up(value: float, places: int) -> Decimal:
-    return Decimal(repr(value)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
-
-
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(st.integers(0, 5000), st.integers(1, 5000)), min_size=1, max_size=30))
+@given(st.lists(st.tuples(st.integers(-5000, 5000), st.integers(1, 5000)), min_size=1, max_size=30))
 def test_percent_text_rounds_half_up(spark, pairs):
-    df = spark.createDataFrame(pairs, "n long, d long").withColumn("r", F.col("n") / F.col("d"))
-    for row in df.select("r", percent_text("r").alias("t")).collect():
-        assert row.t == f"{half_up(row.r * 100.0, 4)}%"
+    df = spark.createDataFrame([*pairs, (23, 640)], "n long, d long")
+    for row in df.select("n", "d", percent_text("n", "d").alias("t")).collect():
+        steps = (2 * abs(row.n) * 10**6 + row.d) // (2 * row.d)
+        sign = "-" if row.n < 0 and steps else ""
+        assert row.t == f"{sign}{steps // 10**4}.{steps % 10**4:04d}%"
 
 
 def test_category_share_rounds_ties_up(spark):
