@@ -60,7 +60,7 @@ def _sigmoid(z):
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(documents: list[np.ndarray], toxic: np.ndarray, passes: int = 20, batch: int = 128, seed: int = 1) -> Machine:
+def fit(documents: list[np.ndarray], toxic: np.ndarray, passes: int = 20, batch: int = 128, least_steps: int = 600, seed: int = 1) -> Machine:
     """Learn from the terms of each document and whether it is toxic (1 or 0).
     Terms in fewer than MIN_DOCUMENTS documents are left out, and both classes weigh
     the same. With one class or none, every text scores 0."""
@@ -75,8 +75,9 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, passes: int = 20, batch:
     squares = np.full_like(weights, 1e-2)
     share = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     bias, bias_square = 0.0, 1e-2
-    for _ in range(passes):
-        for some in np.array_split(draw.permutation(usable), max(1, len(usable) // batch)):
+    batches = max(1, len(usable) // batch)
+    for _ in range(max(passes, least_steps // batches) if len(usable) else 0):
+        for some in np.array_split(draw.permutation(usable), batches):
             lengths = np.array([len(rows[i]) for i in some])
             at = np.concatenate([rows[i] for i in some])
             first = np.cumsum(lengths) - lengths
