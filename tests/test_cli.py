@@ -13,7 +13,7 @@ from tests.conftest import tables_dir
 
 def test_runner_lists_queries():
     names = query_names()
-    assert len(names) == 82 and "funnel" in names and "raw_log" not in names
+    assert len(names) == 83 and "funnel" in names and "raw_log" not in names
 
 
 def test_runner_writes_parquet():
