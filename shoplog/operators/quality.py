@@ -3,9 +3,8 @@ table and its funnel, a JSON report, and an enforce step.
 
 Every check yields one row (check, level, actual, expect, pass). A HARD
 failure fails the run; a SOFT failure only warns. A metric that cannot be
-measured (NULL) fails its check. The gate aggregates each table once: one
-aggregate over raw, one over detail and one over the funnel, combined in a
-single query through scalar subqueries."""
+measured (NULL) fails its check. The gate reads each table once; the funnel's
+figures come from the same aggregate as the detail's."""
 
 from __future__ import annotations
 
@@ -223,16 +222,34 @@ def dq_funnel_monotonic(funnel: DataFrame) -> DataFrame:
 
 # --- the gate ---------------------------------------------------------------
 
-def dq_gate(raw: DataFrame, detail: DataFrame, funnel: DataFrame, expect: GateExpectations = GateExpectations()) -> DataFrame:
-    """All twelve checks in one query. The detail and funnel figures enter the
-    raw aggregate's row as one struct-valued scalar subquery each, so every
-    table is aggregated exactly once. Empty tables still give twelve rows."""
-    rm = raw_metrics()
-    dm = detail_metrics()
-    fm = funnel_metrics()
-    d = detail.agg(F.struct(*[v.alias(k) for k, v in dm.items()]).alias("d")).scalar()
-    f = funnel.agg(F.struct(*[v.alias(k) for k, v in fm.items()]).alias("f")).scalar()
-    measured = raw.agg(*[v.alias(k) for k, v in rm.items()])
+def _stored_figures(detail: DataFrame) -> DataFrame:
+    """Every figure of the detail and of its funnel, from one scan: one row per
+    event key with its number of rows, then one row in all."""
+    per_key = detail.groupBy(*EVENT_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")
+    )
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+    behavior = F.col("behavior")
+    return per_key.agg(
+        rows(F.lit(True)).alias("rows"),
+        rows(F.col("ts").isNull() | (F.col("ts") <= 0)).alias("bad_ts"),
+        F.min("first_dt").alias("min_dt"),
+        F.max("last_dt").alias("max_dt"),
+        F.count(F.lit(1)).alias("keys"),
+        *[rows(behavior == b).alias(b) for b in ("pv", "cart", "buy")],
+        F.count_distinct(F.when(behavior == "buy", F.col("user_id"))).alias("buy_users"),
+    )
+
+
+def dq_gate(raw: DataFrame, detail: DataFrame, expect: GateExpectations = GateExpectations()) -> DataFrame:
+    """All twelve checks in one query. The detail's figures enter the raw
+    aggregate's row as a struct-valued scalar subquery, so each table is scanned
+    once. Empty tables still give twelve rows."""
+    d = _stored_figures(detail).select(F.struct("*").alias("d")).scalar()
+    measured = raw.agg(*[v.alias(k) for k, v in raw_metrics().items()])
     w = expect.window
     r = F.col
     return _rows(
@@ -247,8 +264,8 @@ def dq_gate(raw: DataFrame, detail: DataFrame, funnel: DataFrame, expect: GateEx
         check_date_window(d["min_dt"], d["max_dt"], w.first_day, w.last_day),
         check_duplicate_keys(d["rows"], d["keys"]),
         check_cleaning_loss(r("rows"), d["rows"], expect.cleaning_loss_limit),
-        check_funnel_anchor(f["buy"], f["buy_users"], expect.buy_events, expect.buy_users),
-        check_funnel_monotonic(f["pv"], f["cart"], f["buy"]),
+        check_funnel_anchor(d["buy"], d["buy_users"], expect.buy_events, expect.buy_users),
+        check_funnel_monotonic(d["pv"], d["cart"], d["buy"]),
     )
 
 

@@ -172,7 +172,7 @@ def quality_gate_job(
     the report (also on failure), then enforce: QualityGateFailed is raised
     when a HARD check failed, and SOFT failures are logged."""
     detail = warehouse.read_detail(spark, detail_table)
-    checks = quality.dq_gate(raw, detail, metrics.funnel(detail), expect)
+    checks = quality.dq_gate(raw, detail, expect)
     fixed = spark.createDataFrame(checks.collect(), quality.CHECK_SCHEMA)
     quality.write_report(quality.dq_report(fixed), report_path)
     return quality.enforce(fixed)
@@ -193,6 +193,9 @@ def nightly_run(
     window = expect.window
     raw_name = warehouse.register_raw_table(spark, db, "raw_events", raw_path, raw_format)
     raw = warehouse.read_raw_table(spark, raw_name)
+    if raw_format == "csv":  # parse the text once; every later step reads typed columns
+        warehouse.save_mart(raw, f"{db}.typed_events")
+        raw = spark.table(f"{db}.typed_events")
     files.write_tsv(metrics.daily_behavior_counts(raw, window.offset_s), f"{out_dir}/daily_counts",
                     sort_by=["dt", "behavior"], single_file=True)
     files.write_tsv(metrics.user_behavior_counts(raw), f"{out_dir}/user_counts")
@@ -208,6 +211,20 @@ def nightly_run(
     return checks
 
 
+def landed_nightly_run(
+    spark: SparkSession,
+    lines: DataFrame,
+    zone: str,
+    out_dir: str,
+    db: str,
+    expect: GateExpectations = GateExpectations(),
+) -> DataFrame:
+    """The nightly run from the delivered lines on: copy them to the raw zone,
+    replacing earlier copies, then nightly_run() over the zone's files."""
+    files.land_raw(lines, zone)
+    return nightly_run(spark, f"{zone}/lines", "csv", out_dir, db, expect)
+
+
 def merge_late_events(spark: SparkSession, detail_table: str, late_events: DataFrame,
                       window: BusinessWindow = DEFAULT_WINDOW) -> None:
     """Upsert late events into the stored detail by event key, rewriting only

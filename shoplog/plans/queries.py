@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplog.config import DEFAULT_WINDOW, EVENT_COLUMNS, KNOWN_BEHAVIORS, GateExpectations
-from shoplog.operators import approx, clean, history, late, lines, metrics, quality, reconcile, rfm
+from shoplog.operators import approx, clean, history, late, lines, metrics, quality, reconcile, rfm, shoppers
 from shoplog.plans import jobs
 from shoplog.sources import files, warehouse
 from shoplog.sources.workspace import new_database, new_run_dir
@@ -420,8 +420,7 @@ def dq_funnel_monotonic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dq_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All twelve checks, each table aggregated once."""
-    prior = prior_detail(spark, tables_dir)
-    return quality.dq_gate(raw_log(spark, tables_dir), prior, metrics.funnel(prior), GATE)
+    return quality.dq_gate(raw_log(spark, tables_dir), prior_detail(spark, tables_dir), GATE)
 
 
 def dq_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,6 +460,45 @@ def spark_funnel_rfm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.spark_funnel_rfm_job(spark, raw_log(spark, tables_dir), new_run_dir(spark, "analysis"), W)
 
 
+def landed_nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly run from the delivered lines on; returns the gate's checks (also when a HARD
+    failure stops publishing)."""
+    db, run = new_database(spark, "landed_nightly"), new_run_dir(spark, "landed-nightly")
+    try:
+        return jobs.landed_nightly_run(spark, landed_lines(spark, tables_dir), f"{run}/zone", f"{run}/out", db, GATE)
+    except quality.QualityGateFailed as failed:
+        return failed.checks
+
+
+# --- shoppers -----------------------------------------------------------------------
+
+def user_session_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions and events per session of every user and day."""
+    return shoppers.session_activity(detail_population(spark, tables_dir), W.offset_s)
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that users put in the cart and did not buy afterwards."""
+    return shoppers.abandoned_carts(windowed_log(spark, tables_dir))
+
+
+def purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether buyers viewed, carted or favourited an item before first buying it."""
+    return shoppers.purchase_paths(windowed_log(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's new users who come back on each later day."""
+    return shoppers.retention(windowed_log(spark, tables_dir), W.offset_s)
+
+
+def user_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save one profile row per user, and read the table back."""
+    target = f"{new_database(spark, 'profiles')}.user_profile"
+    warehouse.save_mart(shoppers.user_profiles(detail_population(spark, tables_dir)), target)
+    return spark.table(target)
+
+
 # --- reconciliation -----------------------------------------------------------------
 
 def reconcile_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

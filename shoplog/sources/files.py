@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplog.functions import parse_long
+from shoplog.operators.lines import parse_csv_records
 
 _BOM = "\ufeff"
 # Raw zone layout: one folder per source file, and a manifest beside the lines.
@@ -85,21 +85,10 @@ def read_landed_lines(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless five-column event CSV with Spark's CSV reader.
-
-    Quotes are honoured, blank and white-space-only lines give no row, a
-    byte-order mark opening a file is dropped, missing fields are NULL and
-    extra fields ignored. Fields are read as text and numbers parsed
-    strictly, so a bad value becomes NULL instead of failing the read."""
-    text_schema = "user_id string, item_id string, category_id string, behavior string, ts string"
-    df = spark.read.schema(text_schema).option("mode", "PERMISSIVE").csv(path)
-    return df.select(
-        parse_long("user_id").alias("user_id"),
-        parse_long("item_id").alias("item_id"),
-        parse_long("category_id").alias("category_id"),
-        F.col("behavior"),
-        parse_long("ts").alias("ts"),
-    )
+    """Read headerless five-column event CSV. LF alone ends a line, and a
+    byte-order mark opening a file is dropped; parse_csv_records tells how a line is
+    read. No line fails the read."""
+    return parse_csv_records(spark.read.option("lineSep", "\n").text(path))
 
 
 def write_tsv(df: DataFrame, path: str, sort_by: Sequence[str] | None = None, single_file: bool = False) -> None:

@@ -15,37 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplog.config import DEFAULT_WINDOW, DETAIL_COLUMNS, EVENT_SCHEMA
-from shoplog.functions import parse_long
+from shoplog.operators.lines import parse_csv_records
 
 
 def register_raw_table(spark: SparkSession, db: str, table: str, path: str, fmt: str = "csv") -> str:
     """Declare the raw table (and its database) over landed files, each only if
-    absent. A CSV table keeps the five positional fields as text, so that
-    read_raw_table parses numbers by one strict rule for every reader."""
+    absent. Over CSV files the table holds whole lines, which read_raw_table
+    parses as read_events_csv does."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     name = f"{db}.{table}"
     if fmt == "csv":
-        cols = ", ".join(f"{f.name} string" for f in EVENT_SCHEMA.fields)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING csv "
-            f"OPTIONS (header 'false', mode 'PERMISSIVE') LOCATION '{path}'"
-        )
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (value string) USING text OPTIONS (lineSep '\\n') LOCATION '{path}'")
     else:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
     return name
 
 
 def read_raw_table(spark: SparkSession, name: str) -> DataFrame:
-    """The raw table as typed events. Text columns (a CSV table) are parsed
-    strictly: a bad number becomes NULL and no row fails the read."""
+    """The raw table as typed events. No row fails the read."""
     df = spark.table(name)
-    typed = []
-    for f in EVENT_SCHEMA.fields:
-        col = F.col(f.name)
-        if f.dataType.simpleString() == "bigint" and df.schema[f.name].dataType.simpleString() == "string":
-            col = parse_long(col)
-        typed.append(col.cast(f.dataType).alias(f.name))
-    return df.select(*typed)
+    if "value" in df.columns:
+        return parse_csv_records(df)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA.fields])
 
 
 def table_location(spark: SparkSession, table: str) -> str:

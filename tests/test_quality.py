@@ -68,7 +68,7 @@ def test_date_window_and_loss(spark):
 def test_gate_on_empty_tables_gives_twelve_failing_rows(spark):
     r = raw(spark, [])
     d = detail(spark, [])
-    checks = quality.dq_gate(r, d, metrics.funnel(d), GateExpectations())
+    checks = quality.dq_gate(r, d, GateExpectations())
     rows = {x["check"]: x for x in checks.collect()}
     assert sorted(rows) == sorted(quality.CHECK_ORDER)
     assert rows["raw_rows"]["actual"] == "0"

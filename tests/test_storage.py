@@ -119,3 +119,21 @@ def test_line_numbers_survive_files_split_into_many_blocks(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_csv_records_by_quote_and_line_ending(spark):
+    """Lines made up for the test, with quotes, CRs and white space in odd places."""
+    lines = [
+        '1,2,3,"a""b",4', '1,2,3,"a\\",5', "1,2,3,a\rb,6\r", "　　", "\r", '"7",8,9,"x,y",10,more',
+        "1,2", '1,2,3,"open,4', "," * 30_000, '1,2,3,"' + '""' * 50_000 + '",11',
+    ]
+    zone = os.path.join(tempfile.mkdtemp(prefix="shoplog-csv-"), "zone")
+    rows = [("odd.csv", i + 1, v) for i, v in enumerate(lines)]
+    files.land_raw(spark.createDataFrame(rows, "src_file string, line_no bigint, value string"), zone)
+    expected = [
+        (1, 2, 3, 'a"b', 4), (1, 2, 3, "a\\", 5), (1, 2, 3, "a\rb", 6), (7, 8, 9, "x,y", 10),
+        (1, 2, None, None, None), (1, 2, 3, "open,4", None), (None,) * 5, (1, 2, 3, '"' * 50_000, 11),
+    ]
+    name = warehouse.register_raw_table(spark, new_database(spark, "csv"), "raw_events", f"{zone}/lines", "csv")
+    for events in (files.read_events_csv(spark, f"{zone}/lines"), warehouse.read_raw_table(spark, name)):
+        assert sorted(map(tuple, events.collect()), key=repr) == sorted(expected, key=repr)
