@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document and the text that they decode to."""
-    encoded = docs.select("doc_id", "source", bpe.encode_and_decode()("text").alias("t"))
+    encoded = docs.select("doc_id", "source", bpe.encode_and_decode(bpe.common_words(docs))("text").alias("t"))
     return encoded.select("doc_id", "source", "t.ids", "t.decoded")
 
 

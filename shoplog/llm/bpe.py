@@ -1,18 +1,26 @@
 """Encoding and decoding with a word-based BPE vocabulary through a table of
 distinct words.
 
-Text repeats its words. Each task keeps a table from word to token ids and pieces,
-encodes a word with the tokenizers library when it first meets it, and then puts
-the ids back in the order of the text."""
+Text repeats its words. common_words() splits all texts, counts every distinct
+word and encodes each common one once. encode_and_decode() joins the ids of that
+table to the words of a text by their position; a word outside the table is encoded
+where it stands, so every text comes out whole."""
 
 import os
 import re
 import struct
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplog.llm.text import SeenWords, per_text
 
+# A word is common if it fills at least one part in so many of all text. Hence the
+# table sent to the tasks has no more words than this, however large the corpus.
+COMMON_SHARE = 1 << 19
+MAX_COMMON_BYTES = 64
+
 # White space to str.split(), but not to the vocabularies' own patterns.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _STAND_IN = {ord(c): 0xF0000 + i for i, c in enumerate(_SEPARATORS)}
@@ -39,13 +47,14 @@ def byte_letters() -> list[str]:
 
 
 class WordTable:
-    """Ids and decoded pieces of every distinct word met so far. A word is what
-    stands between white space, which such a vocabulary drops."""
+    """Ids and decoded pieces of the common words, and of other words met so far.
+    A word is what stands between white space, which such a vocabulary drops."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, common: dict[str, tuple[bytes, str]] | None = None):
         self.tokenizer = tokenizer
+        self.common = common or {}
         self.pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-        self.words = SeenWords(self._encode_word)
+        self.words = SeenWords(lambda word: self.common.get(word) or self._encode_word(word))
         self.letters = dict(enumerate(byte_letters()))
         self.model = tokenizer.model
 
@@ -68,10 +77,27 @@ class WordTable:
         return " ".join(map(self.pieces.__getitem__, ids))
 
 
-def encode_and_decode(path: str | None = None):
+def _file(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def common_words(docs: DataFrame, text: str = "text", path: str | None = None) -> dict[str, tuple[bytes, str]]:
+    """The common words of all texts, each encoded once: word to token ids and the
+    text they decode to. Empty for texts without words. Words are counted over whole
+    texts; only the table, bounded by COMMON_SHARE, comes to the driver."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    words = docs.select(F.explode(F.split(text, r"\s+")).alias("word")).groupBy("word").count()
+    filled = F.col("count") * F.octet_length("word")
+    common = words.where(F.octet_length("word").between(1, MAX_COMMON_BYTES) & (filled * COMMON_SHARE >= size))
+    rows = common.select("word", encode_and_decode({}, path)("word").alias("t")).select("word", "t.*").collect()
+    return {row.word: (bytes(row.ids), row.decoded) for row in rows}
+
+
+def encode_and_decode(common: dict[str, tuple[bytes, str]], path: str | None = None):
     """A column function: whole text to its token ids (little-endian unsigned
     32-bit integers) and the text they decode to. NULL counts as empty, which has no
-    ids. `path` is a tokenizer file; the default is word_bpe_49k.json in
+    ids. `common` is a table from common_words(); it changes the speed, never the
+    result. `path` is a tokenizer file; the default is word_bpe_49k.json in
     TOKENIZER_DIR."""
-    file = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return per_text("ids binary, decoded string", lambda: WordTable(load(file)).encode)
+    file = _file(path)
+    return per_text("ids binary, decoded string", lambda: WordTable(load(file), common).encode)

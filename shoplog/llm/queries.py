@@ -119,8 +119,9 @@ def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with a word-based vocabulary, and decode it again."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode_and_decode()("text").alias("t"))
-    return docs.select(
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", bpe.encode_and_decode(bpe.common_words(docs))("text").alias("t"))
+    return encoded.select(
         "doc_id", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("t.ids", 256).alias("ids_sha256"), F.sha2("t.decoded", 256).alias("decoded_sha256"),
     )
