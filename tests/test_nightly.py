@@ -57,3 +57,12 @@ def test_hard_failure_reports_and_publishes_nothing(spark):
     assert failed.value.failed == ["raw_rows"]
     assert not spark.catalog.tableExists(f"{db}.funnel")
     assert os.path.isdir(f"{out}/dq_report") and not os.path.exists(f"{out}/analysis")
+
+
+def test_run_from_delivered_lines_repeats(spark):
+    lines = spark.createDataFrame([("day1.csv", i + 1, f"{i},{i},1,buy,{T + i}") for i in range(20)], LINES_SCHEMA)
+    out, db = tempfile.mkdtemp(prefix="shoplog-out-"), new_database(spark, "landed")
+    expect = GateExpectations(raw_rows=20, raw_users=20, detail_rows=20, buy_events=20, buy_users=20)
+    runs = [jobs.landed_nightly_run(spark, lines, f"{out}/zone", f"{out}/night", db, expect).collect() for _ in range(2)]
+    assert runs[0] == runs[1] and len(runs[0]) == 12
+    assert spark.table(f"{db}.typed_events").count() == 20
