@@ -28,6 +28,7 @@ def register_raw_table(spark: SparkSession, db: str, table: str, path: str, fmt:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (value string) USING text OPTIONS (lineSep '\\n') LOCATION '{path}'")
     else:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
+    spark.catalog.refreshTable(name)  # the files may have been landed anew
     return name
 
 

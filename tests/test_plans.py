@@ -46,3 +46,12 @@ def test_quintiles_gather_only_partition_counts(spark):
     for i in gathers:
         child = lines[i + 1]
         assert "HashAggregate" in child and "_pid" in child, child
+
+
+def test_gate_scans_each_table_once(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(queries.dq_gate(spark, tables_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert text.count("FileScan parquet") == 2
