@@ -567,10 +567,13 @@ def _late_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-day, per-behaviour counts of late events kept current by a restartable stream."""
+    """Per-day, per-behaviour counts of late events. Events land day by day; the stream
+    resumes from its checkpoint and updates the counts after each."""
     run = new_run_dir(spark, "stream-daily")
     paths = streams.StreamPaths(f"{run}/checkpoint", f"{run}/counts")
-    streams.run_daily_counts(_late_stream(spark, tables_dir), paths)
+    landing = f"{run}/landing"
+    for _ in streams.replay_by_day(late_arrivals(spark, tables_dir), landing):
+        streams.run_daily_counts(streams.late_event_stream(spark, landing), paths)
     return spark.read.parquet(paths.output)
 
 
