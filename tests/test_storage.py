@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from shoplog.operators import metrics
 from shoplog.sources import files, warehouse
 from shoplog.sources.workspace import new_database
@@ -94,6 +96,47 @@ def test_dynamic_keeps_other_days_full_removes_them(spark):
     assert [r.user_id for r in warehouse.read_detail(spark, t).collect()] == [5]
 
 
+class Stopped(Exception):
+    """Stands for a run that ends in the middle of a write."""
+
+
+def stop_before(monkeypatch, spark, statement: str, write) -> None:
+    """Run write() until it reaches a SQL statement that contains these words."""
+    run_sql = type(spark).sql
+
+    def sql(self, query, *args, **kwargs):
+        if statement in query:
+            raise Stopped
+        return run_sql(self, query, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "sql", sql)
+        with pytest.raises(Stopped):
+            write()
+
+
+@pytest.mark.parametrize("statement", ["ADD IF NOT EXISTS PARTITION", f"PARTITION (dt = DATE'{B}') SET LOCATION"])
+def test_first_detail_write_can_be_repeated_after_a_stop(spark, monkeypatch, statement):
+    t = f"{new_database(spark, 'io')}.detail"
+    rows = detail_rows(spark, [(1, 1, 1, "pv", 1, A), (2, 1, 1, "pv", 2, B)])
+    stop_before(monkeypatch, spark, statement, lambda: warehouse.write_detail(spark, rows, t, "full"))
+    warehouse.write_detail(spark, rows, t, "full")
+    assert sorted((r.user_id, r.dt) for r in warehouse.read_detail(spark, t).collect()) == [(1, A), (2, B)]
+
+
+def test_mart_save_can_be_repeated_after_a_stop(spark, monkeypatch):
+    t = f"{new_database(spark, 'io')}.m"
+    old = metrics.funnel(detail_rows(spark, [(1, 1, 1, "pv", 1, A)]))
+    new = metrics.funnel(detail_rows(spark, [(1, 1, 1, "buy", 1, A)]))
+    stop_before(monkeypatch, spark, "CREATE TABLE", lambda: warehouse.save_mart(old, t, "ignore"))
+    warehouse.save_mart(old, t, "ignore")
+    stop_before(monkeypatch, spark, "DROP TABLE", lambda: warehouse.save_mart(new, t))
+    assert [r.behavior for r in spark.table(t).collect()] == ["pv"]
+    stop_before(monkeypatch, spark, "CREATE TABLE", lambda: warehouse.save_mart(new, t))
+    warehouse.save_mart(new, t)
+    assert [r.behavior for r in spark.table(t).collect()] == ["buy"]
+
+
 def test_mart_saved_only_when_absent(spark):
     db = new_database(spark, "io")
     first = metrics.funnel(detail_rows(spark, [(1, 1, 1, "pv", 1, A)]))
