@@ -8,12 +8,14 @@ import sys
 import tempfile
 
 from shoplog.__main__ import query_names
+from shoplog.plans.sql import sql_names
 from tests.conftest import tables_dir
 
 
 def test_runner_lists_queries():
     names = query_names()
-    assert len(names) == 83 and "funnel" in names and "raw_log" not in names
+    assert len(names) == 89 and "funnel" in names and "raw_log" not in names
+    assert set(sql_names()) <= set(names)
 
 
 def test_runner_writes_parquet():
