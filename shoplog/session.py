@@ -22,6 +22,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # User scores are checkpointed; their files go once no result needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
