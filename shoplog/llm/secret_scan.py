@@ -1,9 +1,9 @@
 """Finding secrets: fixed patterns of credentials, and literals that code or
 configuration assigns to names such as password.
 
-The second way reads assignments (name = "value", name: value, "name": "value"),
-follows constants from name to name, and scores each literal by what it is
-assigned to and how random it looks."""
+The second way reads assignments (name = "value", name: value, "name": "value",
+settings["name"] = "value", name: type = "value"), follows constants from name to
+name, and scores each literal by what it is assigned to and how random it looks."""
 
 import math
 import re
@@ -19,9 +19,16 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # Order of kinds among findings with one start.
 KINDS = ("assign", "access", "hex", "named")
 
-# name, operator, then a quoted literal or a bare value that ends at white space or punctuation
+# A declared type: str, Optional[str], Array<string>, String?, str | None, &'static str
+_TYPE = (
+    r"""(?:&(?:'\w+[ \t]+)?)?[A-Za-z_][\w.]*+(?:\[[^\]\n=]{0,80}\]+|<[^>\n=]{0,80}>+)?\??"""
+    r"""(?:[ \t]*\|[ \t]*[A-Za-z_][\w.]*+)*"""
+)
+# name (quoted, it may end a subscript), operator or type and =, then a quoted literal or a bare value that ends at
+# white space or punctuation; a bare value follows a type only after a = between spaces, as = can also end a value
 _PAIR = re.compile(
-    r"""([A-Za-z_][A-Za-z0-9_.-]*)["']?[ \t]*(?::=|=>|==?|:)[ \t]*"""
+    r"""([A-Za-z_][A-Za-z0-9_.-]*)(?:["'](?:[ \t]*\])?)?[ \t]*"""
+    rf"""(?::[ \t]*{_TYPE}(?:[ \t]*=[ \t]*(?=["'])|[ \t]+=[ \t]+)|(?::=|=>|==?|:)[ \t]*)"""
     r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s,;#"'(){}\[\]]+))"""
 )
 # How strongly a part of a name says that its value is secret.

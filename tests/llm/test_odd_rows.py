@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplog.llm import exact_dedup, language, near_dedup, quality_ledger, toxicity
+from shoplog.llm import exact_dedup, language, near_dedup, quality_ledger, secret_scan, toxicity
 from tests.llm.rows import COLUMNS, corpus, prose
 
 CLASHING = ("row", "size", "name", "id", "text_sha256", "group_size", "positions", "score", "kept", "component")
@@ -36,6 +36,23 @@ def test_stages_on_odd_rows(spark, folder):
             now = after
 
 
+def test_secrets_in_subscripts_and_typed_declarations():
+    # every credential here is made up for the test
+    for text, start, end in [
+        ('app.config["SECRET_KEY"] = "s3cr3tK3y9f8a"', 28, 41),
+        ("$settings['db'][ 'password' ] = 's3cr3tK3y9f8a';", 33, 46),
+        ('password: str = "s3cr3tK3y9f8a"', 17, 30),
+        ('def connect(password: str="s3cr3tK3y9f8a"):', 27, 40),
+        ('token: Optional[str] = "s3cr3tK3y9f8a"', 24, 37),
+        ('const apiSecret: string = "s3cr3tK3y9f8a";', 27, 40),
+        ('DEFAULT = "s3cr3tK3y9f8a"\npassword: str | None = DEFAULT', 11, 24),
+        # no types, though a = follows
+        ("password: s3cr3tK3y9f8a&user=name", 10, 33),
+        ("password: s3cr3tK3y9f8a=\nname = 'x'", 10, 24),
+    ]:
+        assert secret_scan.find_secrets(text)[-1] == ("named", start, end)
+
+
 def test_one_row_stays_of_repeated_rows(spark):
     rows = [(2, "a b"), (2, "a  b"), (5, "a b"), (None, "a b"), (None, "c"), (None, "c"), (7, None), (8, "")]
     kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
