@@ -12,7 +12,8 @@ folder, so lost executors leave nothing behind."""
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplog.llm.bpe import byte_letters
+from shoplog.llm import bpe
 
 BLOCK = 1 << 16
 # A chunk ends with the document that brings it to so many ids.
@@ -40,12 +41,27 @@ def load(path: str) -> tiktoken.Encoding:
     which lets the faster of two public encoders do the same work."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+    byte_of = {letter: byte for byte, letter in enumerate(bpe.byte_letters())}
     special = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {bytes(map(byte_of.__getitem__, piece)): i for piece, i in content["model"]["vocab"].items() if piece not in special}
     return tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def text_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """The function from a text to its ids, by a tokenizer file. The faster encoder
+    gives up on runs of hundreds of thousands of white-space characters; the other
+    one, loaded only then, encodes such a text to the same ids."""
+    fast, patient = load(path), cache(lambda: bpe.load(path))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(patient().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def to_planes(ids: np.ndarray) -> list[bytes]:
     """Four compressed byte planes for each block of ids."""
     pack = zstandard.ZstdCompressor(level=1).compress
@@ -73,7 +89,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     ])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part = load(path), TaskContext.get().partitionId()
+        ids_of, part = text_encoder(path), TaskContext.get().partitionId()
         chunk = before = held = 0
         doc_ids: list[int | None] = []
         found: list[np.ndarray] = []
@@ -85,7 +101,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
         for batch in batches:
             for doc_id, content in zip(batch.column(0), batch.column(1)):
-                ids = encoding.encode_to_numpy(content.as_py() or "", allowed_special="all")
+                ids = ids_of(content.as_py() or "")
                 doc_ids.append(doc_id.as_py())
                 found.append(np.append(ids, np.uint32(END_OF_DOCUMENT)))
                 held += len(found[-1])

@@ -2,11 +2,13 @@
 or text, and extra columns whose names the operators use themselves. The rows are
 made up for the tests."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplog.llm import exact_dedup, language, near_dedup, quality_ledger, secret_scan, toxicity
+from shoplog.llm import bpe, exact_dedup, language, near_dedup, quality_ledger, secret_scan, token_files, toxicity
 from tests.llm.rows import COLUMNS, corpus, prose
 
 CLASHING = ("row", "size", "name", "id", "text_sha256", "group_size", "positions", "score", "kept", "component")
@@ -53,6 +55,15 @@ def test_secrets_in_subscripts_and_typed_declarations():
         assert secret_scan.find_secrets(text)[-1] == ("named", start, end)
 
 
+def test_token_files_hold_very_long_white_space(spark, tmp_path):
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "c d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    token_files.write_token_files(docs, f"{tmp_path}/tokens")
+    tokenizer = bpe.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = {r.doc_id: memoryview(r.ids).cast("I").tolist() for r in token_files.read_token_files(spark, f"{tmp_path}/tokens").collect()}
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, token_files.END_OF_DOCUMENT] for i, t in enumerate(texts)}
+
+
 def test_one_row_stays_of_repeated_rows(spark):
     rows = [(2, "a b"), (2, "a  b"), (5, "a b"), (None, "a b"), (None, "c"), (None, "c"), (7, None), (8, "")]
     kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
