@@ -6,6 +6,7 @@ Each stage takes the session, the documents that its predecessor kept, and the
 folder of tables; it returns documents. run() writes each stage's result to the
 cluster's shared folder, so a lost executor costs one stage at most."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +39,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document and the text that they decode to."""
-    encoded = docs.select("doc_id", "source", bpe.encode_and_decode(bpe.common_words(docs))("text").alias("t"))
-    return encoded.select("doc_id", "source", "t.ids", "t.decoded")
+    """Token ids of each document, the text that they decode to, and the document's
+    place in training: Spark reads files in any order, so file_name and row_index
+    say where the document was written. in_written_order() sorts by them."""
+    try:
+        file = docs.metadataColumn("_metadata")
+        place = [file["file_name"].alias("file_name"), file["row_index"].alias("row_index")]
+    except AnalysisException:  # not read from files, so the rows are still in order
+        place = [F.lit("").alias("file_name"), F.monotonically_increasing_id().alias("row_index")]
+    encoded = docs.select("doc_id", "source", *place, bpe.encode_and_decode(bpe.common_words(docs))("text").alias("t"))
+    return encoded.select("doc_id", "source", "t.ids", "t.decoded", "file_name", "row_index")
+
+
+def in_written_order(encoded: DataFrame) -> DataFrame:
+    """Encoded documents in training order. Files are numbered with five digits or
+    more, so a longer name is a later one."""
+    return encoded.orderBy(F.length("file_name"), "file_name", "row_index")
 
 
 STAGES = [
@@ -53,11 +67,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages in turn, from the documents table of the folder."""
+    """All stages in turn, from the documents table of the folder. The result is in
+    training order."""
     docs = read_table(spark, tables_dir, "documents")
     folder = new_run_dir(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return in_written_order(docs)

@@ -3,12 +3,13 @@ or text, and extra columns whose names the operators use themselves. The rows ar
 made up for the tests."""
 
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplog.llm import bpe, exact_dedup, language, near_dedup, quality_ledger, secret_scan, token_files, toxicity
+from shoplog.llm import bpe, exact_dedup, language, mixing, near_dedup, quality_ledger, secret_scan, token_files, toxicity
 from tests.llm.rows import COLUMNS, corpus, prose
 
 CLASHING = ("row", "size", "name", "id", "text_sha256", "group_size", "positions", "score", "kept", "component")
@@ -38,6 +39,26 @@ def test_stages_on_odd_rows(spark, folder):
             now = after
 
 
+def test_training_order_survives_several_files(spark, folder, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: docs)
+    rows = [(i, prose(i, 20 + 37 * i % 400), "en", "web" if i % 3 else "books", 1) for i in range(300)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    due = {r.doc_id: list(r.positions) for r in mixing.plan_mix(docs, carry="doc_id").select("row.doc_id", "positions").collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = corpus_pipeline.run(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r.file_name for r in found}) > 3
+    times = defaultdict(int)
+    positions = []
+    for row in found:
+        positions.append(due[row.doc_id][times[row.doc_id]])
+        times[row.doc_id] += 1
+    assert positions == sorted(p for taken in due.values() for p in taken)
+
+
 def test_secrets_in_subscripts_and_typed_declarations():
     # every credential here is made up for the test
     for text, start, end in [
