@@ -15,13 +15,18 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
 
 
+def start_of(plain: Column) -> Column:
+    """A key of length and first characters, which copies share."""
+    return F.xxhash64(F.length(plain), F.substring(plain, 1, PREFIX))
+
+
 def copy_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Texts held by several rows: text_sha256, keep_id (the smallest id, NULL
     only if there is no other), group_size, and keep_rows (rows with that id)."""
     plain = docs.select(F.col(id).alias("id"), normalised(F.col(text)).alias("plain"))
     keyed = plain.select(
         "id",
-        F.xxhash64(F.length("plain"), F.substring("plain", 1, PREFIX)).alias("start"),
+        start_of(F.col("plain")).alias("start"),
         F.sha2("plain", 256).alias("text_sha256"),
     )
     starts = keyed.groupBy("start").agg(F.count("*").alias("n")).where("n > 1").select("start")
@@ -50,11 +55,13 @@ def find_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
 
 def drop_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """docs with one row for each text, the one with the smallest id. Where that id
-    itself repeats, one of its rows stays."""
-    whole = docs.select(F.struct("*").alias("row"), F.sha2(normalised(F.col(text)), 256).alias("text_sha256"))
-    joined = join_groups(whole, copy_groups(docs, id, text), "text_sha256")
-    single = F.col("group_size").isNull()
-    chosen = joined.where(single | F.col(f"row.`{id}`").eqNullSafe(F.col("keep_id")))
-    once = chosen.where(single | (F.col("keep_rows") == 1)).select("row")
-    again = chosen.where(F.col("keep_rows") > 1).groupBy("text_sha256").agg(F.first("row").alias("row")).select("row")
-    return once.unionByName(again).select("row.*")
+    itself repeats, one of its rows stays. Only texts that share length and first
+    characters with others are hashed whole."""
+    started = docs.select(F.struct("*").alias("row"), start_of(normalised(F.col(text))).alias("start"))
+    starts = started.groupBy("start").agg(F.count("*").alias("n")).where("n > 1").select("start")
+    marked = join_groups(started, starts.withColumn("shared", F.lit(True)), "start")
+    alone = marked.where("shared is null").select("row")
+    hashed = marked.where("shared").select("row", F.sha2(normalised(F.col(f"row.`{text}`")), 256).alias("text_sha256"))
+    row_id = F.col(f"row.`{id}`")
+    first = F.min_by("row", F.struct(row_id.isNull(), row_id)).alias("row")
+    return alone.unionByName(hashed.groupBy("text_sha256").agg(first).select("row")).select("row.*")

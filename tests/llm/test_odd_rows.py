@@ -91,6 +91,21 @@ def test_one_row_stays_of_repeated_rows(spark):
     assert sorted((r.doc_id or 0, (r.text or "").split()) for r in kept) == [(0, ["c"]), (2, ["a", "b"]), (7, [])]
 
 
+def test_texts_with_a_start_of_their_own_are_not_hashed(spark, monkeypatch):
+    hashed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        hashed.add(1)
+        return text
+
+    monkeypatch.setattr(exact_dedup.F, "sha2", lambda column, _: counted(column))
+    rows = [(1, "a b"), (2, "a  b"), (3, "b"), (4, "longer"), (5, "longest"), (6, None)]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3, 4, 5, 6]
+    assert hashed.value == 2
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 4)
     base = prose(1, 80).split()
