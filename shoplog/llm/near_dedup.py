@@ -6,6 +6,8 @@ second ranks the places, shifted by one place for each coordinate. Documents tha
 agree on a band of coordinates become candidates, and exact comparison of their
 sets decides."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -16,10 +18,10 @@ from shoplog.llm.components import components
 from shoplog.llm.text import join_groups, per_text, shingle_set
 from shoplog.sources.workspace import new_run_dir
 
-# Two sets with 85% in common share no band once in a million times.
-BANDS, ROWS = 24, 5
-_SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
-_FOLD = (np.arange(1, ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+# How often two sets that are just alike enough may share no band.
+MISS_RATE = 1e-6
+# Longer bands make fewer false candidates, but need a longer signature.
+MAX_ROWS, MAX_COORDINATES = 5, 512
 # Shingles and documents that one task compares with as many others.
 BLOCK_SHINGLES, BLOCK_DOCS = 1_000_000, 1_000
 # Shingles that enter a comparison at once.
@@ -36,29 +38,43 @@ def _rank(places: np.ndarray) -> np.ndarray:
     return places
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and coordinates in each, with which two sets that have `percent` in
+    common share no band at MISS_RATE at most. The bands are as long as
+    MAX_COORDINATES allows."""
+    for rows in range(MAX_ROWS, 0, -1):
+        agree = min((percent / 100) ** rows, 1 - MISS_RATE)
+        bands = math.ceil(math.log(MISS_RATE) / math.log1p(-agree))
+        if bands * rows <= MAX_COORDINATES:
+            break
+    return bands, rows
+
+
+def signature(shingles: np.ndarray, length: int) -> np.ndarray:
     """The least rank of any shingle's place, for each shift of the circle."""
+    shifts = np.arange(length, dtype=np.uint32)[:, None]
     # the shingles are hashes, so half of one is its place on the circle
     places = (shingles >> np.uint64(32)).astype(np.uint32)
     parts = (places[i : i + 512] for i in range(0, len(places), 512))
-    return np.minimum.reduce([_rank(part[None, :] - _SHIFTS).min(1) for part in parts])
+    return np.minimum.reduce([_rank(part[None, :] - shifts).min(1) for part in parts])
 
 
-def band_keys(shingles: np.ndarray) -> list[int]:
+def band_keys(shingles: np.ndarray, bands: int, rows: int) -> list[int]:
     """One 64-bit key for each band of the signature."""
-    bands = signature(shingles).reshape(BANDS, ROWS)
-    return [xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) - (1 << 63) for i, band in enumerate(bands)]
+    parts = signature(shingles, bands * rows).reshape(bands, rows)
+    return [xxhash.xxh3_64_intdigest(part.tobytes(), seed=i) - (1 << 63) for i, part in enumerate(parts)]
 
 
-def fingerprint(width: int):
+def fingerprint(width: int, percent: int):
     """Column function: the size of a text's shingle set, a key that equal sets
     share, and the band keys. Texts without words have neither key."""
+    bands, rows = banding(percent)
 
     def of_text(text: str) -> tuple:
         shingles = shingle_set(text, width)
         if not len(shingles):
             return 0, None, None
-        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(shingles)
+        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(shingles, bands, rows)
 
     return per_text("n_shingles long, set_key binary, bands array<long>", lambda: of_text)
 
@@ -117,7 +133,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    source.select("id", fingerprint(width)("text").alias("f")).select("id", "f.*").write.parquet(f"{folder}/prints")
+    source.select("id", fingerprint(width, percent)("text").alias("f")).select("id", "f.*").write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
 
     usable = prints.where("id is not null and set_key is not null")

@@ -106,6 +106,17 @@ def test_texts_with_a_start_of_their_own_are_not_hashed(spark, monkeypatch):
     assert hashed.value == 2
 
 
+def test_pairs_just_alike_enough_are_found(spark):
+    rows = []
+    for pair in range(100):
+        shared = [f"p{pair}w{i}" for i in range(40)]
+        rows += [(2 * pair + side, " ".join([*shared, *(f"p{pair}s{side}w{i}" for i in range(20))])) for side in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, width=1, percent=50).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(200)}
+    assert all((1 - (p / 100) ** rows) ** bands <= 1e-6 for p in range(1, 101) for bands, rows in [near_dedup.banding(p)])
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 4)
     base = prose(1, 80).split()
