@@ -30,7 +30,7 @@ def copy_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
         F.sha2("plain", 256).alias("text_sha256"),
     )
     starts = keyed.groupBy("start").agg(F.count("*").alias("n")).where("n > 1").select("start")
-    survivors = join_groups(keyed, starts.withColumn("shared", F.lit(True)), "start").where("shared")
+    survivors = join_groups(keyed, starts.withColumn("shared", F.lit(True)), "start", "id").where("shared")
     by_id = survivors.groupBy("text_sha256", "id").agg(F.count("*").alias("n"))
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "n"))
     groups = by_id.groupBy("text_sha256").agg(first.alias("first"), F.sum("n").alias("group_size")).where("group_size > 1")
@@ -42,7 +42,7 @@ def find_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
     text_sha256. Rows that repeat both id and text are one document and share its
     decision."""
     rows = docs.select(F.col(id).alias("doc_id"), F.sha2(normalised(F.col(text)), 256).alias("text_sha256"))
-    joined = join_groups(rows, copy_groups(docs, id, text), "text_sha256")
+    joined = join_groups(rows, copy_groups(docs, id, text), "text_sha256", "doc_id")
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return joined.select(
         "doc_id",
@@ -59,7 +59,7 @@ def drop_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
     characters with others are hashed whole."""
     started = docs.select(F.struct("*").alias("row"), start_of(normalised(F.col(text))).alias("start"))
     starts = started.groupBy("start").agg(F.count("*").alias("n")).where("n > 1").select("start")
-    marked = join_groups(started, starts.withColumn("shared", F.lit(True)), "start")
+    marked = join_groups(started, starts.withColumn("shared", F.lit(True)), "start", f"row.`{id}`")
     alone = marked.where("shared is null").select("row")
     hashed = marked.where("shared").select("row", F.sha2(normalised(F.col(f"row.`{text}`")), 256).alias("text_sha256"))
     row_id = F.col(f"row.`{id}`")

@@ -163,7 +163,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
     # a set of one document, linked with nothing, needs no label
     labels = equal.join(found, "head", "left").where("n > 1 or component is not null")
     labels = labels.select("set_key", F.coalesce("component", "head").alias("component"))
-    labelled = join_groups(prints.drop("bands"), labels, "set_key")
+    labelled = join_groups(prints.drop("bands"), labels, "set_key", "id")
     component = F.coalesce("component", "id")
     return labelled.select(
         F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"),

@@ -78,12 +78,13 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, salts: int = 32) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, by: str, salts: int = 32) -> DataFrame:
     """Left join of rows to groups, which holds one row per key. Each group is
     repeated under `salts` salts, so the rows of one hot key meet it in as many
-    tasks. NULL keys match nothing."""
+    tasks. A row's salt is a hash of its column `by`, so a repeated task deals its
+    rows as before. NULL keys match nothing."""
     salted = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    spread = rows.withColumn("_salt", F.floor(F.rand(7) * salts).cast("int"))
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(salts)).cast("int"))
     return spread.join(salted, [key, "_salt"], "left").drop("_salt")
 
 
