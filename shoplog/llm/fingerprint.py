@@ -20,7 +20,9 @@ WHOLE_LANES = 6
 HASHES = 2  # of a piece; each gives 64 lanes
 _LINE = r"[^\n]*[^\x20\x09-\x0D][^\n]*"
 _PIECE = r"(?:[^\x20\x09-\x0D]++[\x20\x09\x0B-\x0D]*+){1,8}"
-_ODD_BITS = (1 << 32) | 1  # bits 0 and 32: two lanes are summed in one number
+# Eight lanes are summed in one number, a byte each, for as many pieces as a byte holds.
+_LOW_BITS = 0x0101010101010101
+_RUN = 127
 
 
 def _let(value: Column, use) -> Column:
@@ -54,10 +56,14 @@ def fingerprint(text: str | Column) -> Column:
     pieces = F.regexp_extract_all(plain, F.lit(_PIECE), F.lit(0))
     hashed = F.transform(pieces, lambda piece: F.array(*[F.xxhash64(piece, F.lit(seed)) for seed in range(HASHES)]))
 
+    def sums_of_run(run: Column) -> Column:
+        return _sums(run, 8 * HASHES, lambda h, i: F.shiftrightunsigned(h[i // 8], i % 8).bitwiseAND(F.lit(_LOW_BITS)))
+
     def lanes(hashes: Column) -> Column:
-        pairs = _sums(hashes, 32 * HASHES, lambda h, i: F.shiftrightunsigned(h[i // 32], i % 32).bitwiseAND(F.lit(_ODD_BITS)))
-        both = F.transform(pairs, lambda pair: F.array(pair, F.shiftrightunsigned(pair, 32)))
-        return F.concat(F.array(F.size(hashes).cast("long")), F.flatten(both))
+        n = F.size(hashes)
+        runs = F.transform(F.sequence(F.lit(0), F.floor(n / _RUN).cast("int")), lambda i: sums_of_run(F.slice(hashes, i * _RUN + 1, F.lit(_RUN))))
+        one = lambda run, i: F.shiftrightunsigned(run[i // 8], 8 * (i % 8)).bitwiseAND(F.lit(255))
+        return F.concat(F.array(n.cast("long")), _sums(runs, 64 * HASHES, one))
 
     return F.transform(F.concat(_let(hashed, lanes), whole), _modulo)
 
@@ -83,11 +89,17 @@ def likeness(a: str | Column, b: str | Column) -> Column:
         centred = F.transform(signs, lambda ones: _modulo(2 * ones - vector[0] + MODULUS // 2) - MODULUS // 2)
         return F.aggregate(centred, F.lit(0.0), lambda total, s: total + s * s.cast("double"))
 
-    both = size(a_column := F.col(a) if isinstance(a, str) else a) + size(b_column := F.col(b) if isinstance(b, str) else b)
-    share = F.greatest(F.lit(0.0), 1 - F.try_divide(size(removed(a_column, b_column)), both))
-    return F.when(a_column == b_column, 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
+    a, b = (F.col(side) if isinstance(side, str) else side for side in (a, b))
+    difference = F.try_divide(_let(removed(a, b), size), _let(a, size) + _let(b, size))
+    return F.when(a == b, 1.0).otherwise(F.coalesce(F.greatest(F.lit(0.0), 1 - difference), F.lit(0.0)))
 
 
 def written(fingerprint: str | Column) -> Column:
     """The fingerprint as text: DIGITS hexadecimal digits for each lane."""
-    return F.array_join(F.transform(fingerprint, lambda lane: F.lpad(F.lower(F.hex(lane)), DIGITS, "0")), "")
+    lanes = 1 + WHOLE_LANES + 64 * HASHES
+
+    def three(vector: Column, i: int) -> Column:  # lanes share a number, which is written at once
+        held = [F.shiftleft(vector[j], 4 * DIGITS * (2 - k)) for k, j in enumerate(range(i, i + 3))]
+        return F.lpad(F.hex(held[0].bitwiseOR(held[1]).bitwiseOR(held[2])), 3 * DIGITS, "0")
+
+    return _let(F.col(fingerprint) if isinstance(fingerprint, str) else fingerprint, lambda v: F.lower(F.concat(*[three(v, i) for i in range(0, lanes, 3)])))
