@@ -18,13 +18,14 @@ from shoplog.llm.text import SeenWords, per_text
 
 # A word is common if it fills at least one part in so many of all text. Hence the
 # table sent to the tasks has no more words than this, however large the corpus.
-COMMON_SHARE = 1 << 19
+COMMON_SHARE = 1 << 16
 MAX_COMMON_BYTES = 64
+# Other words a worker remembers.
+SEEN_WORDS = 50_000
 
 # White space to str.split(), but not to the vocabularies' own patterns.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
-_STAND_IN = {ord(c): 0xF0000 + i for i, c in enumerate(_SEPARATORS)}
-_BACK = {v: k for k, v in _STAND_IN.items()}
+_WORDS = re.compile(rf"[\S{_SEPARATORS}]+")
 
 
 def load(path: str) -> Tokenizer:
@@ -54,7 +55,7 @@ class WordTable:
         self.tokenizer = tokenizer
         self.common = common or {}
         self.pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-        self.words = SeenWords(lambda word: self.common.get(word) or self._encode_word(word))
+        self.words = SeenWords(lambda word: self.common.get(word) or self._encode_word(word), SEEN_WORDS)
         self.letters = dict(enumerate(byte_letters()))
         self.model = tokenizer.model
 
@@ -63,12 +64,12 @@ class WordTable:
             parts = [part.lower().encode().decode("latin-1").translate(self.letters) for part in plain.groups() if part]
             ids = [token.id for part in parts for token in self.model.tokenize(part)]
         else:
-            ids = self.tokenizer.encode(word.translate(_BACK), add_special_tokens=False).ids
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids), self.decode(ids)
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """The ids as little-endian unsigned 32-bit integers, and their decoded text."""
-        words = text.translate(_STAND_IN).split() if any(map(text.count, _SEPARATORS)) else text.split()
+        words = _WORDS.findall(text) if any(map(text.count, _SEPARATORS)) else text.split()
         found = [entry for entry in map(self.words.__getitem__, words) if entry[0]]
         return b"".join([ids for ids, _ in found]), " ".join([pieces for _, pieces in found])
 

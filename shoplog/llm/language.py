@@ -17,7 +17,9 @@ from shoplog.llm.text import per_text
 
 PROFILE_LENGTH = 300
 UNKNOWN = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Numerals such as ½ and Ⅷ count as word characters, but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
+_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
 _SPACE = np.int64(32)
 # Letters counted at once while learning.
 _PIECE = 1_000_000

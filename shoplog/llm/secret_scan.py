@@ -25,9 +25,10 @@ _TYPE = (
     r"""(?:[ \t]*\|[ \t]*[A-Za-z_][\w.]*+)*"""
 )
 # name (quoted, it may end a subscript), operator or type and =, then a quoted literal or a bare value that ends at
-# white space or punctuation; a bare value follows a type only after a = between spaces, as = can also end a value
+# white space or punctuation; a bare value follows a type only after a = between spaces, as = can also end a value.
+# A name starts where its run of characters does and is read once, so time grows with the text alone.
 _PAIR = re.compile(
-    r"""([A-Za-z_][A-Za-z0-9_.-]*)(?:["'](?:[ \t]*\])?)?[ \t]*"""
+    r"""(?<![A-Za-z0-9_.-])[0-9.-]*+([A-Za-z_][A-Za-z0-9_.-]*+)(?:["'](?:[ \t]*\])?)?[ \t]*"""
     rf"""(?::[ \t]*{_TYPE}(?:[ \t]*=[ \t]*(?=["'])|[ \t]+=[ \t]+)|(?::=|=>|==?|:)[ \t]*)"""
     r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s,;#"'(){}\[\]]+))"""
 )

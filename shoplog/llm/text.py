@@ -19,17 +19,19 @@ LOWER_ASCII = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 # Entries a worker's table of seen words may hold before it starts afresh.
 MAX_SEEN_WORDS = 250_000
+# Texts whose results a worker holds at once.
+ROWS_AT_ONCE = 256
 
 
 class SeenWords(dict):
     """word -> compute(word), remembered for the words seen last."""
 
-    def __init__(self, compute):
+    def __init__(self, compute, limit=MAX_SEEN_WORDS):
         super().__init__()
-        self.compute = compute
+        self.compute, self.limit = compute, limit
 
     def __missing__(self, word):
-        if len(self) >= MAX_SEEN_WORDS:
+        if len(self) >= self.limit:
             self.clear()
         value = self[word] = self.compute(word)
         return value
@@ -46,11 +48,12 @@ def per_text(returns: str, prepare: Callable[[], Callable[[str], tuple]]) -> Cal
 
         def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             function = prepare()
-            for texts in batches:
-                rows = [function(text.as_py() or "") for text in texts]
-                columns = list(zip(*rows)) if rows else [()] * len(kinds)
-                arrays = [pa.array(values, kind) for values, kind in zip(columns, kinds)]
-                yield pa.StructArray.from_arrays(arrays, names=schema.names)
+            for batch in batches:
+                for start in range(0, len(batch) or 1, ROWS_AT_ONCE):
+                    rows = [function(text.as_py() or "") for text in batch.slice(start, ROWS_AT_ONCE)]
+                    columns = list(zip(*rows)) if rows else [()] * len(kinds)
+                    arrays = [pa.array(values, kind) for values, kind in zip(columns, kinds)]
+                    yield pa.StructArray.from_arrays(arrays, names=schema.names)
 
         return F.arrow_udf(apply, schema)(column)
 

@@ -135,8 +135,8 @@ def test_toxic_words_are_learned(spark, folder):
 def test_languages_without_letters_or_profiles(spark):
     rows = [("en", "the cat and the hat"), ("de", "der Hund und das Haus"), (None, "the"), ("fr", None)]
     profiles = language.learn_profiles(spark.createDataFrame(rows, "lang string, text string"))
-    texts = spark.createDataFrame([("the hat",), ("das Haus",), ("12 !",), ("",), (None,)], "text string")
-    assert [r.found.lang for r in texts.select(language.language_of(profiles)("text").alias("found")).collect()] == ["en", "de", "und", "und", "und"]
+    texts = spark.createDataFrame([("the hat",), ("das Haus",), ("12 !",), ("½ ² Ⅷ",), ("",), (None,)], "text string")
+    assert [r.found.lang for r in texts.select(language.language_of(profiles)("text").alias("found")).collect()] == ["en", "de", "und", "und", "und", "und"]
     assert {r.found.lang for r in texts.select(language.language_of({})("text").alias("found")).collect()} == {"und"}
 
 
@@ -146,3 +146,9 @@ def test_ablation_counts_what_one_rule_rejects(spark):
     ledger = quality_ledger.judge(spark.createDataFrame(texts, "text string"))
     counts = {r.rule: (r.fail, r.only_this_rule) for r in quality_ledger.ablate(ledger, quality_ledger.POLICIES["2"]).collect()}
     assert counts["too_few_words"] == (3, 2) and counts["capitals"] == (2, 1)
+
+
+def test_secrets_beside_very_long_words():
+    start = 'token = "abcd1234efgh" '
+    for long in ("g" * 1_000_000, "-" * 1_000_000, "1." * 500_000, "g: " * 300_000, "g|" * 500_000):
+        assert secret_scan.find_secrets(f"{start}{long} g = 1") == [("assign", 0, 21), ("named", 9, 21)]

@@ -8,7 +8,7 @@ from shoplog.llm import bpe
 
 
 def test_common_words_are_encoded_as_the_tokenizer_does(spark):
-    texts = ["The cat, the CAT\tand the dog", None, "", " \n", "the " * 50, "x" * 5_000, "a b \x1cc", "the　cat"]
+    texts = ["The cat, the CAT\tand the dog", None, "", " \n", "a\U000f0001b \U000f0000 \x1d\U000f0003", "the " * 50, "x" * 5_000, "a b \x1cc", "the　cat"]
     docs = spark.createDataFrame([(text,) for text in texts], "text string")
     table = bpe.common_words(docs)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
