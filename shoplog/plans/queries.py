@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplog.config import DEFAULT_WINDOW, EVENT_COLUMNS, KNOWN_BEHAVIORS, GateExpectations
-from shoplog.operators import approx, clean, history, late, lines, metrics, quality, reconcile, rfm, shoppers
+from shoplog.operators import approx, baskets, clean, history, journeys, late, lines, metrics, quality, reconcile, rfm, shoppers, user_days
 from shoplog.plans import jobs
 from shoplog.sources import files, warehouse
 from shoplog.sources.workspace import new_database, new_run_dir
@@ -608,6 +608,37 @@ def streaming_detail_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.join(prior, cond, "left_anti")
 
 
+# --- journeys, baskets and ranges of days --------------------------------------------
+
+def related_items_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the ten items that most buyers of an item also bought, replacing an earlier table."""
+    target = f"{new_database(spark, 'recommendations')}.related_items"
+    warehouse.save_mart(baskets.related_items(windowed_log(spark, tables_dir)), target)
+    return spark.table(target)
+
+
+def active_users_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save each day's users as bitmaps, and count the users of every range of days from them."""
+    store = f"{new_database(spark, 'user_days')}.user_bitmaps"
+    warehouse.save_mart(user_days.user_bitmaps(windowed_log(spark, tables_dir), W.offset_s), store)
+    return user_days.active_users(spark.table(store), user_days.day_ranges(spark, W))
+
+
+def ordered_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who viewed, then carted, then bought within a day."""
+    return journeys.ordered_funnel(windowed_log(spark, tables_dir))
+
+
+def time_to_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of users still without a purchase, by hours since they were first seen."""
+    return journeys.time_to_purchase(windowed_log(spark, tables_dir), W.last_ts)
+
+
+def crawler_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy accounts that are active around the clock."""
+    return journeys.crawler_accounts(windowed_log(spark, tables_dir), offset_s=W.offset_s)
+
+
 # --- stored gate reports -------------------------------------------------------------
 
 def quality_history_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
