@@ -1,9 +1,12 @@
 """Analysis of stored quality-gate reports: one row per run and check,
-failure streaks, and reports whose verdict contradicts their checks."""
+failure streaks, reports whose verdict contradicts their checks, and the range
+that a count should lie in."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplog.operators.quality import HARD
@@ -67,3 +70,30 @@ def verdict_mismatch(reports: DataFrame) -> DataFrame:
     judged = judged.withColumn("expected", F.when(F.col("hard_failures") > 0, "FAIL").otherwise("PASS"))
     bad = judged.where(F.col("verdict").isNull() | (F.col("verdict") != F.col("expected")))
     return bad.select("run_id", "run_ts", "verdict", "expected", "hard_failures")
+
+
+def _median(values: Column) -> Column:
+    ordered, n = F.sort_array(values), F.size(values)
+    middle = F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))
+    return middle / F.lit(2.0)
+
+
+def count_limits(reports: DataFrame, checks: Sequence[str] = ("raw_rows", "raw_users", "detail_rows"), width: float = 3.0, least: float = 0.05) -> DataFrame:
+    """Each count that a run reported beside the range that earlier runs of the same
+    weekday (UTC) let expect: run_id, check, actual, history_runs, low, high, in_range.
+
+    The range is the median of the earlier counts, give or take `width` times their
+    median distance from it, or `least` of the median if that is more. Hence one bad
+    night hardly moves it. Without earlier runs the range is NULL."""
+    entries = report_checks(reports).where(F.col("check").isin(*checks) & F.col("actual").rlike(r"^[0-9]{1,18}\z"))
+    weekday = F.pmod(F.floor(F.unix_micros("run_ts") / F.lit(86_400_000_000)), F.lit(7))
+    counts = entries.groupBy("run_id", "check", weekday.alias("weekday")).agg(F.max(F.col("actual").cast("bigint")).alias("actual"))
+    earlier = Window.partitionBy("check", "weekday").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    known = counts.withColumn("history", F.collect_list("actual").over(earlier)).withColumn("median", _median(F.col("history")))
+    spread = _median(F.transform("history", lambda n: F.abs(n - F.col("median"))))
+    reach = F.greatest(width * spread, least * F.col("median"))
+    ranges = known.select(
+        "run_id", "check", "actual", F.size("history").cast("bigint").alias("history_runs"),
+        (F.col("median") - reach).alias("low"), (F.col("median") + reach).alias("high"),
+    )
+    return ranges.withColumn("in_range", F.col("actual").between(F.col("low"), F.col("high")))

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplog.config import EVENT_KEY, KNOWN_BEHAVIORS, GateExpectations
+from shoplog.config import DEFAULT_WINDOW, EVENT_KEY, KNOWN_BEHAVIORS, BusinessWindow, GateExpectations
 from shoplog.functions import percent_text
 
 _log = logging.getLogger(__name__)
@@ -269,6 +269,17 @@ def dq_gate(raw: DataFrame, detail: DataFrame, expect: GateExpectations = GateEx
     )
 
 
+def dq_detail(detail: DataFrame, window: BusinessWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The checks that need the stored detail alone: times, days and repeated keys."""
+    d = _measure(detail, detail_metrics(), ["rows", "keys", "bad_ts", "min_dt", "max_dt"])
+    return _rows(
+        d,
+        check_detail_bad_ts(F.col("bad_ts")),
+        check_date_window(F.col("min_dt"), F.col("max_dt"), window.first_day, window.last_day),
+        check_duplicate_keys(F.col("rows"), F.col("keys")),
+    )
+
+
 def dq_report(checks: DataFrame) -> DataFrame:
     """One row: run_ts, the check rows as structs sorted by check name, and
     verdict FAIL when any HARD check failed (SOFT failures alone give PASS)."""

@@ -67,3 +67,32 @@ def reconcile_metrics(left: DataFrame, right: DataFrame, keys: Sequence[str], me
 def counts_by(df: DataFrame, keys: Sequence[str], name: str = "cnt") -> DataFrame:
     """Rows per key combination."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+# Cells that rows are dealt into; only their checksums are compared at first.
+CHECKSUM_CELLS = 1 << 16
+
+
+def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that two tables with the same columns do not hold equally
+    often: those columns, before_rows and after_rows. NULL equals NULL.
+
+    Each side is summed into CHECKSUM_CELLS checksums by a hash of the row, so only a
+    number for each cell moves. Rows are compared, and shuffled, only where checksums
+    differ; tables that are equal move none. The list of such cells has CHECKSUM_CELLS
+    rows at most, so it is broadcast."""
+    columns = before.columns
+
+    def dealt(side: DataFrame, sign: int) -> DataFrame:
+        # hashes skip NULLs, so where they stand is hashed as well
+        nulls = [F.col(name).isNull() for name in columns]
+        rows = side.select(*columns).withColumn("_hash", F.xxhash64(*columns, *nulls)).withColumn("_sign", F.lit(sign))
+        return rows.withColumn("_cell", F.pmod("_hash", F.lit(CHECKSUM_CELLS)))
+
+    both = dealt(before, -1).unionByName(dealt(after, 1))
+    checksum = F.sum(F.col("_hash").cast("decimal(20,0)") * F.col("_sign"))
+    sums = both.groupBy("_cell").agg(F.sum("_sign").alias("n"), checksum.alias("checksum"))
+    cells = sums.where("n != 0 or checksum != 0").select("_cell")
+    compared = both.join(F.broadcast(cells), "_cell", "left_semi").groupBy(*columns)
+    counts = compared.agg(F.count_if(F.col("_sign") == -1).alias("before_rows"), F.count_if(F.col("_sign") == 1).alias("after_rows"))
+    return counts.where("before_rows != after_rows")

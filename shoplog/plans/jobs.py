@@ -234,6 +234,23 @@ def merge_late_events(spark: SparkSession, detail_table: str, late_events: DataF
     warehouse.write_detail(spark, merged, detail_table, mode="dynamic")
 
 
+def late_data_run(spark: SparkSession, detail_table: str, late_events: DataFrame, db: str, report_path: str,
+                  window: BusinessWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Catch up after late data: repair and merge the stored detail, drop the days
+    outside the window, check the detail, and only then replace the three marts. The
+    report is written even if a check fails; then QualityGateFailed is raised and the
+    marts stay as they were. A rerun gives the same tables. Returns the three checks."""
+    repair_repeated_keys(spark, detail_table, window.offset_s)
+    merge_late_events(spark, detail_table, late_events, window)
+    warehouse.drop_partitions(spark, detail_table, window.first_day, window.last_day)
+    checks = quality.dq_detail(warehouse.read_detail(spark, detail_table), window)
+    fixed = spark.createDataFrame(checks.collect(), quality.CHECK_SCHEMA)
+    quality.write_report(quality.dq_report(fixed), report_path)
+    quality.enforce(fixed)
+    warehouse_marts_build(spark, detail_table, db, mode="overwrite").collect()
+    return fixed
+
+
 def repair_repeated_keys(spark: SparkSession, detail_table: str, offset_s: int = DEFAULT_WINDOW.offset_s) -> list:
     """Maintenance: rewrite the stored days that still hold a repeated key so
     every key has one row. Returns the days rewritten (one row per day)."""

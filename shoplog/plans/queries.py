@@ -562,6 +562,34 @@ def incremental_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataF
     return stored.select("dt", "dau", "pv", "cart", "fav", "buy")
 
 
+def late_data_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge late events, check the detail and refresh the marts; returns each mart's rows and events."""
+    db, target = _stored_detail(spark, tables_dir, "late_data")
+    jobs.late_data_run(spark, target, late_arrivals(spark, tables_dir), db, f"{new_run_dir(spark, 'late-data')}/dq_report", W)
+    events = {"funnel": "cnt", "daily_dashboard": "pv + cart + fav + buy", "category_conversion": "pv"}
+    counts = [
+        spark.table(f"{db}.{mart}").agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.expr(n)), F.lit(0)).cast("bigint").alias("events"))
+        .select(F.lit(mart).alias("mart"), "rows", "events")
+        for mart, n in events.items()
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def detail_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows in which the stored detail differs before and after late events are merged."""
+    return reconcile.differing_rows(
+        warehouse.read_detail(spark, f"{tables_dir}/detail_prior.parquet"), merge_late_events(spark, tables_dir)
+    )
+
+
+def detail_by_user_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save a copy of the cleaned detail laid out by user, and read the table back."""
+    target = f"{new_database(spark, 'by_user')}.detail_by_user"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    warehouse.write_detail_by_user(detail_population(spark, tables_dir), target, buckets)
+    return warehouse.read_detail(spark, target)
+
+
 def _late_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.late_event_stream(spark, tables_dir, file_glob="late_events.parquet")
 
@@ -656,6 +684,11 @@ def quality_verdict_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.verdict_mismatch(gate_reports(spark, tables_dir))
 
 
+def quality_history_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gate's counts beside the range that earlier runs let expect."""
+    return history.count_limits(gate_reports(spark, tables_dir))
+
+
 # --- approximate ------------------------------------------------------------------------
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:

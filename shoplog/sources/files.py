@@ -57,6 +57,7 @@ def read_landed_lines(spark: SparkSession, zone: str) -> DataFrame:
     so the monotonic ids agree between the two uses of the scan."""
     raw = (
         spark.read.option("lineSep", "\n")
+        .schema("value string, src_file string")  # a name that looks like a number or day stays as it is
         .text(f"{zone}/{_LINES}")
         .select(
             "src_file",
@@ -73,7 +74,7 @@ def read_landed_lines(spark: SparkSession, zone: str) -> DataFrame:
     offsets = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
     numbered = raw.join(offsets, ["_file", "_block"])
     line_no = (F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).cast("bigint")
-    manifest = spark.read.parquet(f"{zone}/{_MANIFEST}").select("src_file", "opens_with_bom")
+    manifest = spark.read.schema("opens_with_bom boolean, src_file string").parquet(f"{zone}/{_MANIFEST}").select("src_file", "opens_with_bom")
     with_no = numbered.select("src_file", line_no.alias("line_no"), "value").join(
         manifest, "src_file", "left"
     )

@@ -133,20 +133,43 @@ def drop_partitions(
 
 def save_mart(df: DataFrame, table: str, mode: str = "overwrite") -> None:
     """Store a result as a table. mode="ignore" creates it only when absent and
-    otherwise leaves the stored rows untouched; "overwrite" replaces it."""
+    otherwise leaves the stored rows untouched; "overwrite" replaces it. A table with
+    the same columns stays readable throughout; one with others is made anew."""
     if mode not in ("overwrite", "ignore"):
         raise ValueError(f"unknown mode {mode!r}")
     spark = df.sparkSession
-    if mode == "ignore" and spark.catalog.tableExists(table):
+    exists = spark.catalog.tableExists(table)
+    if mode == "ignore" and exists:
         return
     db, _, name = table.rpartition(".")
     database = spark.catalog.getDatabase(db or spark.catalog.currentDatabase())
     folder = f"{database.locationUri}/_marts/{name}-{uuid.uuid4().hex}"
     df.write.parquet(folder)
+    if exists and _columns(spark.table(table)) == _columns(df):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
 
 
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in df.schema.fields]
+
+
+def write_detail_by_user(rows: DataFrame, table: str, buckets: int) -> None:
+    """Save detail rows in files by user, each user's rows in order of time, replacing
+    an earlier table. Spark then groups, joins and windows by user_id without moving
+    the rows. `buckets` files of a few hundred megabytes each suit most clusters."""
+    spark = rows.sparkSession
+    db, _, name = table.rpartition(".")
+    database = spark.catalog.getDatabase(db or spark.catalog.currentDatabase())
+    laid_out = rows.select(*DETAIL_COLUMNS).repartition(buckets, "user_id")
+    writer = laid_out.write.bucketBy(buckets, "user_id").sortBy("user_id", "ts").format("parquet")
+    folder = f"{database.locationUri}/_marts/{name}-{uuid.uuid4().hex}"
+    writer.mode("overwrite").option("path", folder).saveAsTable(table)
+
+
 def append_detail(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Append detail rows to `table`. New days are registered before any file is
     written, so after a stop a reader sees whatever was committed."""
