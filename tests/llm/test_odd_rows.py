@@ -152,3 +152,14 @@ def test_secrets_beside_very_long_words():
     start = 'token = "abcd1234efgh" '
     for long in ("g" * 1_000_000, "-" * 1_000_000, "1." * 500_000, "g: " * 300_000, "g|" * 500_000):
         assert secret_scan.find_secrets(f"{start}{long} g = 1") == [("assign", 0, 21), ("named", 9, 21)]
+
+
+def test_documents_with_one_position_keep_their_order(spark):
+    rows = [(i, "one two three", f"source {i:02}") for i in range(40)]
+    orders = []
+    for parts in (1, 7):
+        docs = spark.createDataFrame(rows[::-1] if parts > 1 else rows, "doc_id long, text string, source string").repartition(parts)
+        plan = mixing.plan_mix(docs, weights=(1, 1))
+        orders.append([r.doc_id for r in mixing.in_training_order(plan).collect()])
+        assert {tuple(r.positions) for r in plan.collect()} == {(0.0,)}
+    assert orders == [list(range(40))] * 2
