@@ -546,18 +546,13 @@ def incremental_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataF
     """Merge late events, then recompute and store the dashboard rows of the touched days only."""
     db, target = _stored_detail(spark, tables_dir, "dashboard_refresh")
     board = f"{db}.daily_dashboard"
-    metrics.daily_dashboard(warehouse.read_detail(spark, target)).write.partitionBy("dt").format("parquet").saveAsTable(board)
+    warehouse.write_days(spark, metrics.daily_dashboard(warehouse.read_detail(spark, target)), board)
     late_in = late.late_rows(late_arrivals(spark, tables_dir), W)
     jobs.repair_repeated_keys(spark, target)
     jobs.merge_late_events(spark, target, late_in, W)
     touched = clean.with_local_day(late_in, W.offset_s).select("dt").distinct()
     fresh = warehouse.read_detail(spark, target).join(F.broadcast(touched), "dt", "left_semi")
-    refreshed = metrics.daily_dashboard(fresh).select("dau", "pv", "cart", "fav", "buy", "dt")
-    refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(
-        warehouse.table_location(spark, board)
-    )
-    spark.sql(f"ALTER TABLE {board} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(board)
+    warehouse.write_days(spark, metrics.daily_dashboard(fresh), board)
     stored = spark.table(board).join(F.broadcast(touched), "dt", "left_semi")
     return stored.select("dt", "dau", "pv", "cart", "fav", "buy")
 

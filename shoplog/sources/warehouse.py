@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplog.config import DEFAULT_WINDOW, DETAIL_COLUMNS, EVENT_SCHEMA
@@ -53,12 +53,6 @@ def create_detail_table(spark: SparkSession, table: str, rows: DataFrame) -> Non
     write_detail(spark, rows, table, mode="full")
 
 
-def _declare_detail_table(spark: SparkSession, table: str) -> None:
-    """Create the detail table, without rows, if it is absent."""
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, dt date) USING parquet PARTITIONED BY (dt)")
-
-
 def _stored_days(spark: SparkSession, table: str) -> list[str]:
     """The table's days, as the catalog lists them."""
     return [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
@@ -73,19 +67,28 @@ def write_detail(spark: SparkSession, rows: DataFrame, table: str, mode: str = "
     tasks as its size needs rather than by one."""
     if mode not in ("full", "dynamic"):
         raise ValueError(f"unknown mode {mode!r}")
-    _declare_detail_table(spark, table)
+    write_days(spark, _layout(rows), table, mode)
+
+
+def write_days(spark: SparkSession, rows: DataFrame, table: str, mode: str = "dynamic") -> None:
+    """write_detail() for any rows with a column dt: creates the table if it is absent,
+    writes the days to a new folder, and then points the table's days at them."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != "dt")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, dt date) USING parquet PARTITIONED BY (dt)")
     # Readers of the table's folder skip names that begin with an underscore.
     folder = f"{table_location(spark, table)}/_days/{uuid.uuid4().hex}"
-    laid_out = _layout(rows)
-    laid_out.write.partitionBy("dt").parquet(folder)
-    written = spark.read.schema(laid_out.schema).parquet(folder).select("dt").distinct()
-    days = sorted(row["dt"].isoformat() for row in written.collect())
+    written = Observation()
+    rows.observe(written, F.collect_set("dt").alias("days")).write.partitionBy("dt").parquet(folder)
+    days = sorted(day.isoformat() for day in written.get["days"])
+    places = {day: f"PARTITION (dt = DATE'{day}')" for day in days}
+    stored = set(_stored_days(spark, table))
+    if added := [f"{places[day]} LOCATION '{folder}/dt={day}'" for day in days if day not in stored]:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
     for day in days:
-        place = f"'{folder}/dt={day}'"
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt = DATE'{day}') LOCATION {place}")
-        spark.sql(f"ALTER TABLE {table} PARTITION (dt = DATE'{day}') SET LOCATION {place}")
+        if day in stored:
+            spark.sql(f"ALTER TABLE {table} {places[day]} SET LOCATION '{folder}/dt={day}'")
     if mode == "full":
-        _drop_days(spark, table, sorted(set(_stored_days(spark, table)) - set(days)))
+        _drop_days(spark, table, sorted(stored - set(days)))
     spark.catalog.refreshTable(table)
 
 

@@ -115,7 +115,7 @@ def stop_before(monkeypatch, spark, statement: str, write) -> None:
             write()
 
 
-@pytest.mark.parametrize("statement", ["ADD IF NOT EXISTS PARTITION", f"PARTITION (dt = DATE'{B}') SET LOCATION"])
+@pytest.mark.parametrize("statement", ["CREATE TABLE", "ADD IF NOT EXISTS PARTITION"])
 def test_first_detail_write_can_be_repeated_after_a_stop(spark, monkeypatch, statement):
     t = f"{new_database(spark, 'io')}.detail"
     rows = detail_rows(spark, [(1, 1, 1, "pv", 1, A), (2, 1, 1, "pv", 2, B)])
@@ -124,15 +124,25 @@ def test_first_detail_write_can_be_repeated_after_a_stop(spark, monkeypatch, sta
     assert sorted((r.user_id, r.dt) for r in warehouse.read_detail(spark, t).collect()) == [(1, A), (2, B)]
 
 
+def test_later_detail_write_can_be_repeated_after_a_stop(spark, monkeypatch):
+    t = f"{new_database(spark, 'io')}.detail"
+    warehouse.write_detail(spark, detail_rows(spark, [(1, 1, 1, "pv", 1, A), (2, 1, 1, "pv", 2, B)]), t)
+    rows = detail_rows(spark, [(3, 1, 1, "pv", 1, A), (4, 1, 1, "pv", 2, B), (5, 1, 1, "pv", 2, C)])
+    stop_before(monkeypatch, spark, f"PARTITION (dt = DATE'{B}') SET LOCATION", lambda: warehouse.write_detail(spark, rows, t))
+    spark.catalog.refreshTable(t)
+    assert sorted(r.user_id for r in warehouse.read_detail(spark, t).collect()) == [2, 3, 5]  # each day old or new
+    warehouse.write_detail(spark, rows, t)
+    assert sorted(r.user_id for r in warehouse.read_detail(spark, t).collect()) == [3, 4, 5]
+
+
 def test_mart_save_can_be_repeated_after_a_stop(spark, monkeypatch):
     t = f"{new_database(spark, 'io')}.m"
     old = metrics.funnel(detail_rows(spark, [(1, 1, 1, "pv", 1, A)]))
     new = metrics.funnel(detail_rows(spark, [(1, 1, 1, "buy", 1, A)]))
     stop_before(monkeypatch, spark, "CREATE TABLE", lambda: warehouse.save_mart(old, t, "ignore"))
     warehouse.save_mart(old, t, "ignore")
-    stop_before(monkeypatch, spark, "DROP TABLE", lambda: warehouse.save_mart(new, t))
+    stop_before(monkeypatch, spark, "SET LOCATION", lambda: warehouse.save_mart(new, t))
     assert [r.behavior for r in spark.table(t).collect()] == ["pv"]
-    stop_before(monkeypatch, spark, "CREATE TABLE", lambda: warehouse.save_mart(new, t))
     warehouse.save_mart(new, t)
     assert [r.behavior for r in spark.table(t).collect()] == ["buy"]
 
