@@ -149,6 +149,7 @@ def test_ablation_counts_what_one_rule_rejects(spark):
 
 
 def test_secrets_beside_very_long_words():
+    # the credential is made up for the test
     start = 'token = "abcd1234efgh" '
     for long in ("g" * 1_000_000, "-" * 1_000_000, "1." * 500_000, "g: " * 300_000, "g|" * 500_000):
         assert secret_scan.find_secrets(f"{start}{long} g = 1") == [("assign", 0, 21), ("named", 9, 21)]
