@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplog.config import DEFAULT_WINDOW, EVENT_COLUMNS, KNOWN_BEHAVIORS, GateExpectations
-from shoplog.operators import approx, baskets, clean, history, journeys, late, lines, metrics, quality, reconcile, rfm, shoppers, user_days
+from shoplog.operators import approx, baskets, clean, history, journeys, late, lines, metrics, purchases, quality, reconcile, rfm, shoppers, user_days
 from shoplog.plans import jobs
 from shoplog.sources import files, warehouse
 from shoplog.sources.workspace import new_database, new_run_dir
+from shoplog.streaming import cart_reminders
 from shoplog.streaming import late_events as streams
 
 W = DEFAULT_WINDOW
@@ -631,6 +632,17 @@ def streaming_detail_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.join(prior, cond, "left_anti")
 
 
+def streaming_cart_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items put in the cart and not bought within a day, reported while late events land
+    day by day; the stream resumes from its checkpoint after each."""
+    run = new_run_dir(spark, "stream-reminders")
+    paths = streams.StreamPaths(f"{run}/checkpoint", f"{run}/reminders")
+    landing = f"{run}/landing"
+    for _ in streams.replay_by_day(late_arrivals(spark, tables_dir), landing):
+        cart_reminders.run_cart_reminders(streams.late_event_stream(spark, landing), paths)
+    return spark.read.parquet(paths.output)
+
+
 # --- journeys, baskets and ranges of days --------------------------------------------
 
 def related_items_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -662,6 +674,14 @@ def crawler_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.crawler_accounts(windowed_log(spark, tables_dir), offset_s=W.offset_s)
 
 
+def purchase_prediction_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save each user's probability of buying on the window's last day, learned from the days
+    before it, replacing an earlier table."""
+    target = f"{new_database(spark, 'predictions')}.purchase_scores"
+    warehouse.save_mart(purchases.purchase_scores(detail_population(spark, tables_dir), W.first_day, W.last_day), target)
+    return spark.table(target)
+
+
 # --- stored gate reports -------------------------------------------------------------
 
 def quality_history_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

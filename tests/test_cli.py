@@ -14,7 +14,7 @@ from tests.conftest import tables_dir
 
 def test_runner_lists_queries():
     names = query_names()
-    assert len(names) == 98 and "funnel" in names and "raw_log" not in names
+    assert len(names) == 100 and "funnel" in names and "raw_log" not in names
     assert set(sql_names()) <= set(names)
 
 
