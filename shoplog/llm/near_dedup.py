@@ -100,7 +100,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _spanning_links(table: pa.Table, width: int, percent: int) -> pa.Table:
-    """Compare the documents of one group, or of two of its blocks. Returns links
+    """Compare the documents of one group, or of some of its blocks. Returns links
     that connect what belongs together, one fewer than there are documents at most."""
     ids = np.array(table["id"].to_pylist(), np.int64)
     order = np.argsort(ids, kind="stable")
@@ -118,6 +118,14 @@ def _spanning_links(table: pa.Table, width: int, percent: int) -> pa.Table:
     return pa.table({"a": ids[inner], "b": ids[root[inner]]})
 
 
+def _deal(members: DataFrame, count: str, number: str) -> DataFrame:
+    """Deal the documents of each component into blocks that fit a task. Adds how many
+    the component has, and the document's own."""
+    blocks = F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCS)).cast("int")
+    sizes = members.groupBy("component").agg(blocks.alias(count))
+    return members.join(sizes, "component").withColumn(number, F.pmod(F.xxhash64("id"), F.col(count)).cast("int"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each row of docs: doc_id, n_shingles, component_id and kept.
 
@@ -128,8 +136,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
     are linked with nothing and kept.
 
     Equal sets are compared once. Candidates that share a band are joined through
-    the band's smallest id, which makes groups that no link leaves; each group's
-    texts meet in one task, or if it is large in one task for each two blocks."""
+    the band's smallest id, which makes groups that no link leaves. A group's texts
+    meet in one task, or if it is large in blocks, each joined by the group's first
+    document. Only those that this leaves apart from it then meet all blocks, so a group
+    of near-copies moves each text about once, however large it is."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
@@ -146,19 +156,33 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
     members = candidates.select("component", F.col("node").alias("id"))
     members = members.unionByName(members.select("component", F.col("component").alias("id")).distinct())
     sized = members.join(heads.select("id", "n_shingles").dropDuplicates(["id"]), "id")
-    blocks = F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCS))
-    groups = sized.groupBy("component").agg(blocks.cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = members.join(groups, "component").withColumn("own", own)
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = dealt.withColumn("other", other).select(
-        "id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
-    links = (
-        source.where("text is not null").join(tasks, "id").groupBy("component", "low", "high")
-        .applyInArrow(lambda table: _spanning_links(table, width, percent), "a long, b long")
-    )
-    found = components(links).withColumnRenamed("node", "head")
+    dealt = _deal(sized, "blocks", "block")
+    dealt.write.parquet(f"{folder}/groups")
+    dealt = spark.read.parquet(f"{folder}/groups")
+
+    def compare(tasks: DataFrame, name: str) -> DataFrame:
+        """Links between the documents of each task; tasks: component, id, block and turn."""
+        texts = source.where("text is not null").join(tasks, "id").groupBy("component", "block", "turn")
+        texts.applyInArrow(lambda table: _spanning_links(table, width, percent), "a long, b long").write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    first = F.col("id") == F.col("component")
+    everywhere = F.explode(F.when(first, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block")))
+    found = components(compare(dealt.select("component", "id", everywhere.alias("block"), F.lit(0).alias("turn")), "links"))
+
+    # Who is linked with the first document needs no other link to those who are, too.
+    reached = found.select(F.col("node").alias("id"), F.col("component").alias("reached"))
+    apart = dealt.where("blocks > 1").join(reached, "id", "left").where(F.coalesce("reached", "id") != F.col("component"))
+    apart = _deal(apart.select("component", "id", "n_shingles", "blocks"), "turns", "turn")
+    apart.write.parquet(f"{folder}/apart")
+    apart = spark.read.parquet(f"{folder}/apart")
+    if not apart.isEmpty():
+        queries = apart.select("component", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "turn")
+        others = dealt.join(apart.select("component", "turns").distinct(), "component")
+        others = others.select("component", "id", "block", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"))
+        further = compare(queries.unionByName(others).distinct(), "further")
+        found = components(further.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    found = found.withColumnRenamed("node", "head")
 
     # a set of one document, linked with nothing, needs no label
     labels = equal.join(found, "head", "left").where("n > 1 or component is not null")

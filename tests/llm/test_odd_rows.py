@@ -125,6 +125,23 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_large_groups_link_what_brute_force_links(spark, monkeypatch):
+    """Texts that candidates chain together, though most are not linked with the group's first one."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 5)
+    window = lambda i, step: " ".join(f"w{n}" for n in range(i * step, i * step + 40))
+    rows = [(i, window(i, 3)) for i in range(30)] + [(100 + i, window(50 + i, 8)) for i in range(30)]
+    sets = {i: set(zip(*[text.split()[k:] for k in range(3)])) for i, text in rows}
+    label = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 70 * len(sets[a] | sets[b]):
+                    label[a] = min(label[a], label[b])
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=70)
+    assert {row.doc_id: row.component_id for row in found.collect()} == label
+    assert len(set(label.values())) == 31
+
+
 def test_toxic_words_are_learned(spark, folder):
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     machine = toxicity.learn(docs, labels)
