@@ -5,7 +5,7 @@ A language's profile is its n-grams in order of frequency. The distance of a
 document is how far its own ranks are out of place in the profile, summed; an
 n-gram that the profile lacks counts as far as can be."""
 
-import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +17,8 @@ from shoplog.llm.text import per_text
 
 PROFILE_LENGTH = 300
 UNKNOWN = "und"
-# Numerals such as ½ and Ⅷ count as word characters, but are no letters.
-_NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
-_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
+# For each code point, whether it is a letter. Numerals such as ½ and Ⅷ are none.
+_IS_LETTER = np.fromiter((chr(point).isalpha() for point in range(sys.maxunicode + 1)), bool)
 _SPACE = np.int64(32)
 # Letters counted at once while learning.
 _PIECE = 1_000_000
@@ -28,8 +27,10 @@ _PIECE = 1_000_000
 def ngrams(text: str) -> np.ndarray:
     """Codes of the text's runs of one to three letters in lower case. A space
     stands for the start or end of a word, and is never inside a run."""
-    padded = f" {_NOT_LETTERS.sub(' ', text.lower()).strip()} "
-    points = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    letters = _IS_LETTER[points]
+    ends = np.append(letters[1:], True)  # of what stands between words, the last character stays
+    points = np.where(letters, points, _SPACE)[letters | ends] if letters.any() else np.full(2, _SPACE)
     single = points[points != _SPACE]
     pairs = (points[:-1] << 21) | points[1:]
     triples = (pairs[:-1] << 21) | points[2:]

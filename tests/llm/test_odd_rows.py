@@ -3,6 +3,7 @@ or text, and extra columns whose names the operators use themselves. The rows ar
 made up for the tests."""
 
 import os
+import time
 from collections import defaultdict
 
 import pytest
@@ -149,6 +150,16 @@ def test_toxic_words_are_learned(spark, folder):
     assert toxicity.learn(docs, labels.where("toxic = 1")).score([]) < 0.01
 
 
+def test_finding_letters_takes_a_fraction_of_a_second_for_a_million_characters():
+    text = "Größe 3½ m, naïve été. " * 50_000
+    seconds = []
+    for _ in range(3):
+        start = time.process_time()
+        language.ngrams(text)
+        seconds.append(time.process_time() - start)
+    assert min(seconds) < 0.6
+
+
 def test_languages_without_letters_or_profiles(spark):
     rows = [("en", "the cat and the hat"), ("de", "der Hund und das Haus"), (None, "the"), ("fr", None)]
     profiles = language.learn_profiles(spark.createDataFrame(rows, "lang string, text string"))
