@@ -83,3 +83,16 @@ def in_training_order(plan: DataFrame) -> DataFrame:
     over range partitions. Every source begins at position 0, so ties are common; they
     are sorted too, and reruns agree."""
     return plan.select("row", "tie", F.explode("positions").alias("position")).orderBy("position", "tie").select("row.*")
+
+
+def with_places(mix: DataFrame) -> DataFrame:
+    """The mix, written in training order and read again, with `place`: the number of
+    documents before this one in that order. Spark reads files in any order, but
+    numbers them as it writes; a longer name is a later one. Only the files' row counts,
+    one row each, are added up in one task."""
+    placed = mix.select("*", "_metadata.file_name", "_metadata.row_index")
+    earlier = Window.orderBy(F.length("file_name"), "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = placed.groupBy("file_name").agg(F.count("*").alias("n"))
+    starts = files.select("file_name", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    counted = placed.join(F.broadcast(starts), "file_name").withColumn("place", F.col("start") + F.col("row_index"))
+    return counted.select(*mix.columns, "place")

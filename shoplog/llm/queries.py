@@ -99,13 +99,21 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mix all sources to their target weights: the words taken from every
-    document, and its positions in training."""
-    docs = read_table(spark, tables_dir, "documents")
-    plan = mixing.plan_mix(docs, carry="doc_id")
-    return plan.select(
+    """Mix all sources to their target weights, and write the mix in training order:
+    the words that it takes from every document, and the document's positions in
+    time and places in that order."""
+    folder = new_run_dir(spark, "mixed-sources")
+    mixing.plan_mix(read_table(spark, tables_dir, "documents"), carry="doc_id").write.parquet(f"{folder}/plan")
+    # Where its plan is stored tells a document from others with the same id.
+    stored = F.struct("_metadata.file_name", "_metadata.row_index")
+    plan = spark.read.parquet(f"{folder}/plan").withColumn("row", F.struct("row.doc_id", stored.alias("stored")))
+    mixing.in_training_order(plan).write.parquet(f"{folder}/mix")
+    mix = mixing.with_places(spark.read.parquet(f"{folder}/mix"))
+    found = mix.groupBy("stored").agg(F.count("*").alias("times"), F.sort_array(F.collect_list("place")).alias("places"))
+    return plan.join(found, F.col("row.stored") == found["stored"], "left").select(
         "row.doc_id", "size", "source_size", "target",
-        (F.col("size") * F.size("positions")).alias("taken"), "positions",
+        (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"), "positions",
+        F.coalesce("places", F.array().cast("array<bigint>")).alias("places"),
     )
 
 
