@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -50,8 +50,8 @@ def purchase_scores(detail: DataFrame, first_day: dt.date, day: dt.date) -> Data
     spark = detail.sparkSession
     folder = new_run_dir(spark, "purchases")
     counts = [F.count_if(F.col("behavior") == behavior).alias(behavior) for behavior in KNOWN_BEHAVIORS]
-    detail.where("user_id is not null").groupBy("user_id", "dt").agg(*counts).write.parquet(folder)
-    daily = spark.read.parquet(folder)
+    detail.where("user_id is not null").groupBy("user_id", "dt").agg(*counts).write.parquet(f"{folder}/daily")
+    daily = spark.read.parquet(f"{folder}/daily")
 
     def users(on: dt.date) -> DataFrame:
         buyers = daily.where((F.col("dt") == F.lit(on)) & (F.col("buy") > 0)).select("user_id", F.lit(True).alias("bought"))
@@ -60,5 +60,9 @@ def purchase_scores(detail: DataFrame, first_day: dt.date, day: dt.date) -> Data
     examples = users(day - dt.timedelta(days=1))
     if examples.where("bought").isEmpty():
         return users(day).select("user_id", F.lit(0.0).alias("score"), "bought")
-    model = LogisticRegression(regParam=0.001).fit(examples.select("features", F.col("bought").cast("double").alias("label")))
+    fitted = LogisticRegression(regParam=0.001).fit(examples.select("features", F.col("bought").cast("double").alias("label")))
+    # A fitted model holds on to its session, which can't be sent to the tasks once
+    # anything in it was observed. A stored one holds its coefficients only.
+    fitted.save(f"{folder}/model")
+    model = LogisticRegressionModel.load(f"{folder}/model")
     return model.transform(users(day)).select("user_id", vector_to_array("probability")[1].alias("score"), "bought")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shoplog.config import DEFAULT_WINDOW as W
@@ -39,3 +40,11 @@ def test_steady_buyers_rank_first_and_the_predicted_day_is_not_used(spark):
 def test_without_earlier_buyers_all_score_zero(spark):
     assert scores(detail(spark, [(1, "pv", 2), (2, "buy", 8), (3, "pv", 7)])) == {1: (0.0, False), 3: (0.0, False)}
     assert scores(detail(spark, [])) == {}
+
+
+def test_scores_in_a_session_that_has_observed_rows(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    got = scores(detail(spark, [(1, "buy", 6), (1, "buy", 7), (2, "pv", 6), (2, "pv", 7)]))
+    assert got[1][0] > got[2][0]
