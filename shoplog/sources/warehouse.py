@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplog.config import DEFAULT_WINDOW, DETAIL_COLUMNS, EVENT_SCHEMA
@@ -160,14 +160,35 @@ def _columns(df: DataFrame) -> list[tuple[str, str]]:
     return [(field.name, field.dataType.simpleString()) for field in df.schema.fields]
 
 
-def write_detail_by_user(rows: DataFrame, table: str, buckets: int) -> None:
+def _busy_hours(rows: DataFrame, most_rows: int) -> DataFrame:
+    """The hours of users with more than most_rows rows: user_id, hour and part. Parts
+    count from 0 over all these users; each holds whole hours of one user, about
+    most_rows rows, and later hours have higher parts."""
+    by_hour = rows.groupBy("user_id", F.floor(F.col("ts") / 3600).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    busy = by_hour.groupBy("user_id").agg(F.sum("n").alias("total")).where(F.col("total") > most_rows).select(F.col("user_id").alias("busy_id"))
+    hours = by_hour.join(F.broadcast(busy), F.col("user_id").eqNullSafe(F.col("busy_id")), "left_semi")
+    until = F.sum("n").over(Window.partitionBy("user_id").orderBy("hour"))
+    cut = hours.withColumn("slice", F.floor((until - F.col("n")) / most_rows))
+    part = F.dense_rank().over(Window.orderBy("user_id", "slice")) - 1  # a few hours of a few users
+    return cut.select("user_id", "hour", part.alias("part"))
+
+
+def write_detail_by_user(rows: DataFrame, table: str, buckets: int, most_rows: int = 2_000_000) -> None:
     """Save detail rows in files by user, each user's rows in order of time, replacing
     an earlier table. Spark then groups, joins and windows by user_id without moving
-    the rows. `buckets` files of a few hundred megabytes each suit most clusters."""
+    the rows. `buckets` files of a few hundred megabytes each suit most clusters.
+
+    A user with more than most_rows rows, as a crawler may have, is too much for one
+    task to sort. Such a user has files of their own, numbered in order of time."""
     spark = rows.sparkSession
     db, _, name = table.rpartition(".")
     database = spark.catalog.getDatabase(db or spark.catalog.currentDatabase())
-    laid_out = rows.select(*DETAIL_COLUMNS).repartition(buckets, "user_id")
+    found = _busy_hours(rows, most_rows).collect()
+    parts = max((row.part + 1 for row in found), default=0)
+    hours = spark.createDataFrame(found, "busy_id bigint, hour bigint, part int")
+    same_hour = F.col("user_id").eqNullSafe(F.col("busy_id")) & F.floor(F.col("ts") / 3600).eqNullSafe(F.col("hour"))
+    file = F.coalesce(F.col("part") + buckets, F.pmod(F.hash("user_id"), F.lit(buckets)))
+    laid_out = rows.join(F.broadcast(hours), same_hour, "left").repartitionById(buckets + parts, file).select(*DETAIL_COLUMNS)
     writer = laid_out.write.bucketBy(buckets, "user_id").sortBy("user_id", "ts").format("parquet")
     folder = f"{database.locationUri}/_marts/{name}-{uuid.uuid4().hex}"
     writer.mode("overwrite").option("path", folder).saveAsTable(table)

@@ -73,6 +73,29 @@ def test_jobs_by_user_read_the_copy_without_a_shuffle(spark):
     assert "Exchange" not in per_user._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_busy_user_is_sorted_by_several_tasks(spark):
+    table = f"{new_database(spark, 'by_user')}.detail"
+    first = 1511539200
+    busy = spark.range(240).select(F.lit(7).cast("long").alias("user_id"), (first + F.col("id") * 600).alias("ts"))
+    nobody = busy.select(F.lit(None).cast("long").alias("user_id"), "ts")
+    others = spark.range(100, 130).select(F.col("id").alias("user_id"), F.lit(first).cast("long").alias("ts"))
+    events = busy.union(nobody).union(others).select(
+        "user_id", F.lit(1).cast("long").alias("item_id"), F.lit(1).cast("long").alias("category_id"), F.lit("pv").alias("behavior"), "ts",
+        F.lit(dt.date(2017, 11, 25)).alias("dt"),
+    )
+    warehouse.write_detail_by_user(events, table, 4, most_rows=60)
+    stored = spark.table(table).select("user_id", "ts", "_metadata.file_name", "_metadata.row_index")
+    rows = stored.orderBy("file_name", "row_index").collect()
+    assert len(rows) == 510
+    for user in (7, None):
+        mine = [row for row in rows if row.user_id == user]
+        assert [row.ts for row in mine] == [first + i * 600 for i in range(240)]
+        assert len({row.file_name for row in mine}) == 4
+    per_user = spark.table(table).groupBy("user_id").agg(F.count("*").alias("n"))
+    assert "Exchange" not in per_user._jdf.queryExecution().executedPlan().toString()
+    assert {row.user_id: row.n for row in per_user.collect()} == {7: 240, None: 240} | dict.fromkeys(range(100, 130), 1)
+
+
 def test_limits_flag_a_bad_day_only(spark):
     runs = [(i, dt.datetime(2026, 8, 3 + 7 * i) if i < 4 else dt.datetime(2026, 9, 7 * (i - 4) + 1), n) for i, n in enumerate([1000, 1010, 990, 400])]
     kind = "run_id long, run_ts timestamp, verdict string, checks array<struct<check string, level string, actual string, expect string, pass boolean>>"
