@@ -82,16 +82,20 @@ def retention(windowed: DataFrame, offset_s: int = DEFAULT_WINDOW.offset_s) -> D
 
 def user_profiles(detail: DataFrame) -> DataFrame:
     """One row per user: first and last day, active days, events, purchases,
-    distinct items, and the category of most events (the smallest on ties)."""
+    distinct items, and the category of most events (the smallest on ties).
+
+    Events are counted by day, item and category first, so that no task holds sets of
+    values or the events of a busy account."""
     known = detail.where("user_id IS NOT NULL")
-    figures = known.groupBy("user_id").agg(
-        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"),
-        F.size(F.collect_set("dt")).cast("bigint").alias("active_days"),
-        F.count(F.lit(1)).alias("events"), F.count_if(F.col("behavior") == "buy").alias("buys"),
-        F.count_distinct("item_id").alias("items"),
+    per_day = known.groupBy("user_id", "dt").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("behavior") == "buy").alias("buys"))
+    figures = per_day.groupBy("user_id").agg(
+        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"), F.count("dt").alias("active_days"),
+        F.sum("n").alias("events"), F.sum("buys").alias("buys"),
     )
+    items = known.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n")).groupBy("user_id").agg(F.count("item_id").alias("items"))
     per_category = known.where("category_id IS NOT NULL").groupBy("user_id", "category_id").agg(F.count(F.lit(1)).alias("n"))
     favourite = per_category.groupBy("user_id").agg(
         F.max(F.struct("n", F.bitwise_not("category_id").alias("category"))).alias("top")
     )
-    return figures.join(favourite.select("user_id", F.bitwise_not("top.category").alias("top_category_id")), "user_id", "left")
+    top = favourite.select("user_id", F.bitwise_not("top.category").alias("top_category_id"))
+    return figures.join(items, "user_id").join(top, "user_id", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from shoplog.operators import shoppers
 from shoplog.plans import queries
 from tests.conftest import tables_dir
 
@@ -55,3 +56,9 @@ def test_gate_scans_each_table_once(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert text.count("FileScan parquet") == 2
+
+
+def test_profiles_collect_no_values_of_a_user(spark):
+    detail = spark.createDataFrame([], "user_id bigint, item_id bigint, category_id bigint, behavior string, ts bigint, dt date")
+    plan = shoppers.user_profiles(detail)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "collect_set" not in plan
